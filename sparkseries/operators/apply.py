@@ -2,9 +2,10 @@
 
 Two forms are supported.  A column function takes and returns a DataFrame of
 points and runs as ordinary Spark expressions.  A pandas function receives
-one slice of one series at a time, a (tsuid, time bucket) group with its
-points sorted by time, and returns rows of a declared schema.  Slicing by
-time bucket bounds the memory each call needs even for a very large series;
+one slice of one series at a time, a (tsuid, time slice) group with its
+points sorted by time, and returns rows of a declared schema.  Slices are
+consecutive time ranges sized by row count, which bounds the memory each
+call needs even for a very large series;
 functions that need a whole series at once should combine per-slice outputs
 with a Spark aggregation afterwards, as ``slice_stats`` does.
 """
@@ -17,8 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkseries.functions.timeconv import DAY_MS
-from sparkseries.operators.common import broadcast_if_small
+from sparkseries.operators.common import SLICE_ROWS, broadcast_if_small, time_slices
 
 
 def dataset_points(points: DataFrame, members: DataFrame, dataset: str) -> DataFrame:
@@ -36,20 +36,21 @@ def op_apply_pandas(
     points: DataFrame,
     fn: Callable[[pd.DataFrame], pd.DataFrame],
     schema: str,
-    bucket_ms: int = DAY_MS,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
-    """Apply ``fn`` to each (tsuid, time bucket) slice of the points, sorted by time."""
+    """Apply ``fn`` to each (tsuid, slice) group of the points, sorted by time.
+
+    The group's frame has columns tsuid, ts_ms, value and slice.
+    """
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return fn(pdf.sort_values(["ts_ms", "value"], kind="mergesort").reset_index(drop=True))
 
-    sliced = points.select("tsuid", "ts_ms", "value").withColumn(
-        "bucket", F.floor(F.col("ts_ms") / F.lit(bucket_ms)).cast("bigint")
-    )
-    return sliced.groupBy("tsuid", "bucket").applyInPandas(run, schema)
+    sliced = time_slices(points.select("tsuid", "ts_ms", "value"), slice_rows)
+    return sliced.groupBy("tsuid", "slice").applyInPandas(run, schema)
 
 
-SLICE_SCHEMA = "tsuid string, bucket bigint, n long, total double, sq_total double, lo double, hi double, first_ms long, last_ms long"
+SLICE_SCHEMA = "tsuid string, slice bigint, n long, total double, sq_total double, lo double, hi double, first_ms long, last_ms long"
 
 
 def slice_stats(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -58,7 +59,7 @@ def slice_stats(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(
         {
             "tsuid": [pdf["tsuid"].iloc[0]],
-            "bucket": [int(pdf["bucket"].iloc[0])],
+            "slice": [int(pdf["slice"].iloc[0])],
             "n": [int(vals.size)],
             "total": [float(vals.sum())],
             "sq_total": [float((vals * vals).sum())],

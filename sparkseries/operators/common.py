@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 # Sequence value given to stored points so that any incoming row outranks them.
 STORED_SEQ = -(2**63)
+# Target rows per slice for jobs that must order the rows of one series or group.
+SLICE_ROWS = 1_000_000
 
 
 class NotFoundError(LookupError):
@@ -34,16 +36,34 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
 
 
 def index_within(
-    df: DataFrame, group_cols: list[str], order_cols: list[str | Column], name: str = "pos"
+    df: DataFrame,
+    group_cols: list[str],
+    order_cols: list[str | Column],
+    name: str = "pos",
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = 0, 1, 2, ... within each group, in ``order_cols`` order.
 
-    A plain window would sort a whole group in one task.  Here the rows are
-    range-partitioned on (group, order), numbered within each partition, and
-    shifted by the row counts of the earlier partitions of the same group.
-    The offsets table has one row per (partition, group) pair.
+    The largest group is counted first.  When every group holds at most
+    ``max_group_rows`` rows, a plain window numbers them, one task per group.
+    Otherwise a window would sort a whole large group in one task, so the
+    rows are range-partitioned on (group, order), numbered within each
+    partition, and shifted by the row counts of the earlier partitions of the
+    same group; the offsets table has one row per (partition, group) pair.
     """
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    limit = SLICE_ROWS if max_group_rows is None else max_group_rows
+    if group_cols:
+        biggest = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    else:
+        biggest = df.limit(limit + 1).count()
+    if biggest is None or biggest <= limit:
+        w = Window.partitionBy(*group_cols).orderBy(*order_exprs) if group_cols else Window.orderBy(*order_exprs)
+        return df.withColumn(name, (F.row_number().over(w) - 1).cast("bigint"))
+    return _index_by_ranges(df, group_cols, order_exprs, name)
+
+
+def _index_by_ranges(df: DataFrame, group_cols: list[str], order_exprs: list[Column], name: str) -> DataFrame:
     ranged = df.repartitionByRange(*[F.col(c) for c in group_cols], *order_exprs).withColumn(
         "_part", F.spark_partition_id()
     )
@@ -61,6 +81,28 @@ def index_within(
     return out.select(*df.columns, (F.col("_local") + F.col("_offset")).cast("bigint").alias(name))
 
 
+def time_slices(points: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Add ``slice``: consecutive time ranges of a series sized to hold about ``slice_rows`` points.
+
+    Each series gets its own width, ``span * slice_rows / count``, so a
+    series with most of the rows is cut into many slices while a small one
+    stays whole.  The per-series statistics are one row per series; adaptive
+    execution broadcasts them when they are small and otherwise joins by
+    shuffle, splitting the skewed partitions of the points side.
+    """
+    stats = points.groupBy("tsuid").agg(
+        F.min("ts_ms").alias("_lo"), F.max("ts_ms").alias("_hi"), F.count(F.lit(1)).alias("_n")
+    )
+    width = F.greatest(
+        F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(slice_rows) / F.col("_n"))
+    ).cast("bigint")
+    stats = stats.select("tsuid", "_lo", width.alias("_w"))
+    joined = points.join(stats, "tsuid")
+    return joined.withColumn("slice", F.floor((F.col("ts_ms") - F.col("_lo")) / F.col("_w")).cast("bigint")).drop(
+        "_lo", "_w"
+    )
+
+
 def distinct_points(points: DataFrame) -> DataFrame:
     """Points without exact repeats of (tsuid, ts_ms, value)."""
     return points.select("tsuid", "ts_ms", "value").dropDuplicates()

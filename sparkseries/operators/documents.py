@@ -65,10 +65,13 @@ def _links_faults(v: Column, path: str) -> list[tuple[Column, str]]:
     ]
 
 
-def document_reason(body: Column) -> Column:
-    """Why a table document is invalid (``unparsable``, ``unknown_key``, ``missing_key``,
-    ``wrong_type``), or null when it is valid."""
-    v = F.try_parse_json(body)
+def document_reason(v: Column) -> Column:
+    """Why a parsed table document is invalid (``unparsable``, ``unknown_key``,
+    ``missing_key``, ``wrong_type``), or null when it is valid.
+
+    ``v`` is the body parsed with ``try_parse_json``; pass it as a column so
+    the body is parsed once, not once per check.
+    """
     faults: list[tuple[Column, str]] = [
         (v.isNull(), "unparsable"),
         (~_is_obj(v, "$"), "wrong_type"),
@@ -103,8 +106,9 @@ def document_reason(body: Column) -> Column:
 def table_validate(docs: DataFrame) -> DataFrame:
     """One row per distinct (table_name, body) with ``valid`` and a ``reason``."""
     distinct = docs.select("table_name", "body").distinct()
-    reason = document_reason(F.col("body"))
-    return distinct.select("table_name", "body", reason.isNull().alias("valid"), reason.alias("reason"))
+    parsed = distinct.withColumn("_v", F.try_parse_json("body"))
+    reason = document_reason(F.col("_v"))
+    return parsed.select("table_name", "body", reason.isNull().alias("valid"), reason.alias("reason"))
 
 
 def accepted_documents(docs: DataFrame) -> DataFrame:

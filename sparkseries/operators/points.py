@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from sparkseries.functions.numbers import parse_integer
 from sparkseries.functions.timeconv import DAY_MS, utc_year
 from sparkseries.operators.common import (
+    SLICE_ROWS,
     InvalidArgumentError,
     broadcast_if_small,
+    collapse_points,
     count_distinct_times,
     distinct_points,
+    time_slices,
 )
 
 HOUR_MS = 3_600_000
@@ -118,44 +121,45 @@ def _bucketed(points: DataFrame, bucket_ms: int) -> DataFrame:
     return points.withColumn("bucket", F.floor(F.col("ts_ms") / F.lit(bucket_ms)).cast("bigint"))
 
 
-def ts_to_arrays(points: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+def ts_to_arrays(points: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """One array of distinct (ts_ms, value) pairs per series, ascending (NaN last).
 
-    Sorting runs per (series, time bucket); the sorted bucket arrays are then
-    concatenated in bucket order.  The final array of a series is one value,
-    so its size is bounded by what one row can hold.
+    Sorting runs per (series, time slice) with slices sized by row count;
+    the sorted slice arrays are then concatenated in slice order.  The final
+    array of a series is one value, so its size is bounded by what one row
+    can hold.
     """
-    b = _bucketed(distinct_points(points), bucket_ms)
-    chunks = b.groupBy("tsuid", "bucket").agg(
+    b = time_slices(distinct_points(points), slice_rows)
+    chunks = b.groupBy("tsuid", "slice").agg(
         F.array_sort(F.collect_list(F.struct("ts_ms", "value"))).alias("chunk")
     )
-    joined = chunks.groupBy("tsuid").agg(F.array_sort(F.collect_list(F.struct("bucket", "chunk"))).alias("chunks"))
+    joined = chunks.groupBy("tsuid").agg(F.array_sort(F.collect_list(F.struct("slice", "chunk"))).alias("chunks"))
     return joined.select("tsuid", F.flatten(F.transform("chunks", lambda c: c["chunk"])).alias("data"))
 
 
-def ts_slope(points: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+def ts_slope(points: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Slope per millisecond between consecutive points, stamped at the earlier one.
 
     Repeated times keep their highest value.  The window runs per (series,
-    bucket); the last point of a bucket is paired with the first point of the
-    next non-empty bucket of the same series, found from a small per-bucket
-    table.
+    time slice), with slices sized by row count; the last point of a slice is
+    paired with the first point of the next non-empty slice of the same
+    series, found from a small per-slice table.
     """
-    b = _bucketed(points.select("tsuid", "ts_ms", "value"), bucket_ms).repartition("tsuid", "bucket")
-    pts = b.groupBy("tsuid", "bucket", "ts_ms").agg(F.max("value").alias("value"))
-    w = Window.partitionBy("tsuid", "bucket").orderBy("ts_ms")
+    one = collapse_points(points.select("tsuid", "ts_ms", "value"))
+    pts = time_slices(one, slice_rows).repartition("tsuid", "slice")
+    w = Window.partitionBy("tsuid", "slice").orderBy("ts_ms")
     inner = pts.withColumn("t2", F.lead("ts_ms").over(w)).withColumn("v2", F.lead("value").over(w))
-    firsts = pts.groupBy("tsuid", "bucket").agg(
+    firsts = pts.groupBy("tsuid", "slice").agg(
         F.min("ts_ms").alias("first_t"), F.min_by("value", "ts_ms").alias("first_v")
     )
-    wb = Window.partitionBy("tsuid").orderBy("bucket")
+    wb = Window.partitionBy("tsuid").orderBy("slice")
     nexts = firsts.select(
-        "tsuid", "bucket", F.lead("first_t").over(wb).alias("nt"), F.lead("first_v").over(wb).alias("nv")
+        "tsuid", "slice", F.lead("first_t").over(wb).alias("nt"), F.lead("first_v").over(wb).alias("nv")
     )
-    joined = inner.join(nexts, ["tsuid", "bucket"], "left")
-    last_in_bucket = F.col("t2").isNull()
-    t2 = F.when(last_in_bucket, F.col("nt")).otherwise(F.col("t2"))
-    v2 = F.when(last_in_bucket, F.col("nv")).otherwise(F.col("v2"))
+    joined = inner.join(nexts, ["tsuid", "slice"], "left")
+    last_in_slice = F.col("t2").isNull()
+    t2 = F.when(last_in_slice, F.col("nt")).otherwise(F.col("t2"))
+    v2 = F.when(last_in_slice, F.col("nv")).otherwise(F.col("v2"))
     paired = joined.select("tsuid", "ts_ms", "value", t2.alias("t2"), v2.alias("v2")).where(F.col("t2").isNotNull())
     return paired.select(
         "tsuid", "ts_ms", ((F.col("v2") - F.col("value")) / (F.col("t2") - F.col("ts_ms"))).alias("slope")

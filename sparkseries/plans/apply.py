@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkseries.functions.timeconv import DAY_MS
+from sparkseries.operators.common import SLICE_ROWS
 from sparkseries.operators.apply import (
     SLICE_SCHEMA,
     dataset_points,
@@ -18,17 +18,17 @@ from sparkseries.sources.workspace import new_run_dir, write_table
 
 
 def dataset_series_stats(
-    spark: SparkSession, root: str, dataset: str | None = None, bucket_ms: int = DAY_MS
+    spark: SparkSession, root: str, dataset: str | None = None, slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
     """Mean, standard deviation, range and span of every member series of a dataset.
 
-    The per-slice function runs in pandas over (series, day) slices; Spark
+    The per-slice function runs in pandas over bounded slices of each series; Spark
     combines the slices per series.  The outputs are written to the run folder.
     """
     members = read_table(spark, root, "members")
     if dataset is None:
         dataset = largest_dataset(members)
     pts = dataset_points(read_table(spark, root, "points"), members, dataset)
-    slices = op_apply_pandas(pts, slice_stats, SLICE_SCHEMA, bucket_ms)
+    slices = op_apply_pandas(pts, slice_stats, SLICE_SCHEMA, slice_rows)
     run = new_run_dir(spark, "apply")
     return write_table(series_stats_from_slices(slices), f"{run}/outputs")

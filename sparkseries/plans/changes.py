@@ -17,9 +17,9 @@ from sparkseries.operators import metadata as md
 from sparkseries.operators import points as pt
 from sparkseries.operators import results as res
 from sparkseries.operators import series as sr
-from sparkseries.operators.common import broadcast_if_small, count_distinct_times, merge_points
+from sparkseries.operators.common import SLICE_ROWS, broadcast_if_small, count_distinct_times, merge_points
 from sparkseries.operators.generate import ts_generate
-from sparkseries.operators.jsonio import export_lines, point_lines, ts_import_json
+from sparkseries.operators.jsonio import check_export, export_lines, point_lines, ts_import_json
 from sparkseries.operators.validate import validate_points
 from sparkseries.plans.reads import largest_dataset
 from sparkseries.sources.tables import read_table
@@ -222,8 +222,10 @@ def import_query_responses(spark: SparkSession, root: str) -> DataFrame:
 def export_points_json(spark: SparkSession, root: str) -> DataFrame:
     """Write every stored point of a registered series as a put line and read the lines back."""
     run = new_run_dir(spark, "export")
-    lines = point_lines(_t(spark, root, "points"), _t(spark, root, "series"))
-    return export_lines(lines, f"{run}/lines")
+    lines = write_table(point_lines(_t(spark, root, "points"), _t(spark, root, "series")), f"{run}/expected")
+    exported = write_table(export_lines(lines, f"{run}/lines"), f"{run}/exported")
+    check_export(exported, lines.count())
+    return exported
 
 
 def load_table_documents(spark: SparkSession, root: str, stored_names: DataFrame | None = None) -> DataFrame:
@@ -330,7 +332,7 @@ def delete_results(spark: SparkSession, root: str, rids: DataFrame) -> DataFrame
 
 
 def dataset_slope_results(
-    spark: SparkSession, root: str, dataset: str | None = None, pid: str = "slope_run", bucket_ms: int = DAY_MS
+    spark: SparkSession, root: str, dataset: str | None = None, pid: str = "slope_run", slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
     """Slopes of every member series of a dataset, saved as one JSON result per series.
 
@@ -343,8 +345,8 @@ def dataset_slope_results(
         dataset = largest_dataset(members)
     ids = members.where(F.col("dataset") == F.lit(dataset)).select("tsuid").distinct()
     pts = _t(spark, root, "points").join(broadcast_if_small(ids), "tsuid", "left_semi")
-    slopes = write_table(pt.ts_slope(pts, bucket_ms), f"{run}/slopes")
-    arrays = pt.ts_to_arrays(slopes.withColumnRenamed("slope", "value"), bucket_ms)
+    slopes = write_table(pt.ts_slope(pts, slice_rows), f"{run}/slopes")
+    arrays = pt.ts_to_arrays(slopes.withColumnRenamed("slope", "value"), slice_rows)
     outputs = arrays.select(
         "tsuid",
         F.lit("slopes").alias("name"),

@@ -337,8 +337,8 @@ def test_names_and_epochs(spark):
 
 def test_slope_example_and_bucket_edges(spark):
     p = pts(spark, [("a", 0, 1.0), ("a", 1000, 3.0), ("a", 3000, 2.0), ("a", 3000, 1.0), ("a", 9000, 2.0), ("b", 5, 1.0)])
-    for width in (1, 1000, 86_400_000):
-        got = sorted((r.tsuid, r.ts_ms, r.slope) for r in pt.ts_slope(p, width).collect())
+    for rows in (1, 2, 1_000_000):
+        got = sorted((r.tsuid, r.ts_ms, r.slope) for r in pt.ts_slope(p, rows).collect())
         assert got == [("a", 0, 0.002), ("a", 1000, -0.0005), ("a", 3000, 0.0)]
 
 
@@ -362,11 +362,12 @@ def test_index_within_matches_window(spark):
     df = spark.range(0, 5000).select(
         (F.col("id") % 7).cast("string").alias("g"), F.sha2(F.col("id").cast("string"), 256).alias("k")
     )
-    got = index_within(df, ["g"], ["k"], "pos").select("g", "k", "pos")
     want = df.withColumn("pos", (F.row_number().over(Window.partitionBy("g").orderBy("k")) - 1).cast("bigint"))
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    flat = index_within(df, [], ["k"], "pos")
-    assert sorted(r.pos for r in flat.collect()) == list(range(5000))
+    for limit in (10, 1_000_000):
+        got = index_within(df, ["g"], ["k"], "pos", max_group_rows=limit).select("g", "k", "pos")
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+        flat = index_within(df, [], ["k"], "pos", max_group_rows=limit)
+        assert sorted(r.pos for r in flat.collect()) == list(range(5000))
 
 
 def test_search_ids_strict(spark):

@@ -124,9 +124,9 @@ def test_quantiles_within_rank_bound(spark, odd):
             assert lo - 0.01 * n - 1 <= exact <= hi + 0.01 * n + 1
 
 
-@pytest.mark.parametrize("width", [3_600_000, 86_400_000 * 400])
-def test_arrays_are_sorted_and_complete(spark, odd, width):
-    got = {r.tsuid: [(p.ts_ms, p.value) for p in r.data] for r in pt.ts_to_arrays(read_table(spark, odd, "points"), width).collect()}
+@pytest.mark.parametrize("rows", [7, 1_000_000])
+def test_arrays_are_sorted_and_complete(spark, odd, rows):
+    got = {r.tsuid: [(p.ts_ms, p.value) for p in r.data] for r in pt.ts_to_arrays(read_table(spark, odd, "points"), rows).collect()}
     frame = read_table(spark, odd, "points").toPandas().drop_duplicates()
     frame["nan"] = frame["value"].isna()
     for tsuid, grp in frame.groupby("tsuid"):
@@ -166,7 +166,7 @@ def test_result_save_positions_and_payloads(spark, odd):
 
 
 def test_user_function_stats_match_pandas(spark, odd):
-    got = {r.tsuid: r for r in apply.dataset_series_stats(spark, odd, bucket_ms=3_600_000).collect()}
+    got = {r.tsuid: r for r in apply.dataset_series_stats(spark, odd, slice_rows=50).collect()}
     members = read_table(spark, odd, "members")
     top = reads.largest_dataset(members)
     ids = {r.tsuid for r in members.where(F.col("dataset") == top).collect()}
