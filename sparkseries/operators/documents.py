@@ -112,9 +112,13 @@ def table_validate(docs: DataFrame) -> DataFrame:
 
 
 def accepted_documents(docs: DataFrame) -> DataFrame:
-    """Valid documents, one per table name; a name with two different valid bodies is dropped."""
-    valid = table_validate(docs).where("valid")
-    per_name = valid.groupBy("table_name").agg(F.count(F.lit(1)).alias("n"), F.first("body").alias("body"))
+    """Valid documents, one per table name; a name with two different valid bodies is dropped.
+
+    One shuffle on the table name: exact repeats collapse in the distinct count.
+    """
+    parsed = docs.select("table_name", "body", F.try_parse_json("body").alias("_v"))
+    valid = parsed.where(document_reason(F.col("_v")).isNull())
+    per_name = valid.groupBy("table_name").agg(F.count_distinct("body").alias("n"), F.first("body").alias("body"))
     return per_name.where(F.col("n") == 1).select("table_name", "body")
 
 
@@ -218,6 +222,117 @@ def table_to_frame(cells: DataFrame) -> DataFrame:
     return joined.select("table_name", "row_idx", "col_name", "value")
 
 
+def _document_parts(docs: DataFrame) -> DataFrame:
+    """Per document: the deduplicated column header, the row header and the content rows.
+
+    ``hdr`` is an array of (name, k) sorted by name, one entry per column name
+    (the last index wins); ``rows`` holds (r, cs) for every content row with
+    at least one cell, as flattening would give.  Everything stays in the
+    document's row, so framing and extraction need no shuffle.
+    """
+    parsed = docs.select("table_name", F.parse_json("body").alias("v"))
+    named = F.filter(
+        F.transform(
+            _get(F.col("v"), "$.headers.col.data", "array<variant>"),
+            lambda h, k: F.struct(cell_text(F.to_json(h)).alias("name"), k.cast("bigint").alias("k")),
+        ),
+        lambda e: e["name"].isNotNull() & (e["name"] != "null"),
+    )
+    rows = F.filter(
+        F.transform(
+            _get(F.col("v"), "$.content.cells", "array<variant>"),
+            lambda row, r: F.struct(r.cast("bigint").alias("r"), _get(row, "$", "array<variant>").alias("cs")),
+        ),
+        lambda e: F.coalesce(F.array_size(e["cs"]), F.lit(0)) > 0,
+    )
+    rowh = _get(F.col("v"), "$.headers.row.data", "array<variant>")
+    parts = parsed.select(
+        "table_name",
+        F.array_sort(named).alias("sorted"),
+        rowh.alias("rowh"),
+        (F.coalesce(F.array_size(rowh), F.lit(0)) > 0).alias("has_row"),
+        rows.alias("rows"),
+    )
+    last_of_name = F.filter(
+        "sorted", lambda e, i: F.coalesce(F.try_element_at("sorted", i + 2)["name"] != e["name"], F.lit(True))
+    )
+    return parts.select("table_name", last_of_name.alias("hdr"), "rowh", "has_row", "rows")
+
+
+def _explode_each(df: DataFrame, keep: list[str], arr: str, name: str) -> DataFrame:
+    """One row per element of array column ``arr`` (none for a null or empty array).
+
+    ``explode`` would make the optimizer infer ``size(arr) > 0`` and push that
+    filter below the projections that build ``arr``, evaluating the document
+    parse again inside it; ``explode_outer`` and a null check above it do not.
+    """
+    out = df.select(*keep, F.explode_outer(arr).alias(name))
+    return out.where(F.col(name).isNotNull())
+
+
+def _frame_value(has_row: Column, rowh: Column, cs: Column, r: Column, k: Column) -> Column:
+    """JSON text of framed column ``k`` in content row ``r`` (null past a short row)."""
+    return F.when(has_row & (k == 0), F.to_json(F.try_element_at(rowh, (r + 2).cast("int")))).otherwise(
+        F.to_json(F.try_element_at(cs, (k + 1 - F.when(has_row, 1).otherwise(0)).cast("int")))
+    )
+
+
+def frame_documents(docs: DataFrame) -> DataFrame:
+    """``table_to_frame`` straight from accepted documents (``table_name``, ``body``).
+
+    Gives the same rows as flattening and then framing, but each document is
+    framed inside its own row with array functions, so there is no join and
+    no shuffle.
+    """
+    parts = _document_parts(docs)
+    rows = _explode_each(parts, ["table_name", "hdr", "rowh", "has_row"], "rows", "row")
+    cells = _explode_each(rows, ["table_name", "rowh", "has_row", "row"], "hdr", "h")
+    value = _frame_value(F.col("has_row"), F.col("rowh"), F.col("row.cs"), F.col("row.r"), F.col("h.k"))
+    return cells.select(
+        "table_name", F.col("row.r").alias("row_idx"), F.col("h.name").alias("col_name"), value.alias("value")
+    )
+
+
+def extract_documents(docs: DataFrame, obs_id: str, items: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """``table_extract`` straight from accepted documents, without a shuffle.
+
+    Each document's key cells are gathered in its own row, so a repeated key
+    is found with ``array_distinct`` instead of a group-by and a join.  Every
+    document yields its output rows and its faults as arrays that are then
+    exploded; filtering on the derived columns instead would let the
+    optimizer copy the document parse into the filter (see ``_explode_each``).  Returns ``(rows,
+    repeated)`` as ``table_extract`` does.
+    """
+    parts = _document_parts(docs)
+    key = F.try_element_at(F.filter("hdr", lambda e: e["name"] == F.lit(obs_id)), F.lit(1))["k"]
+    parts = parts.select("table_name", "hdr", "rowh", "has_row", "rows", key.alias("key_k"))
+    keys = F.transform(
+        "rows", lambda row: cell_text(_frame_value(F.col("has_row"), F.col("rowh"), row["cs"], row["r"], F.col("key_k")))
+    )
+    parts = parts.select("table_name", "hdr", "rowh", "has_row", "rows", "key_k", keys.alias("keys"))
+    repeated = F.col("key_k").isNotNull() & (F.array_size(F.array_distinct("keys")) < F.array_size("keys"))
+    usable = F.col("key_k").isNotNull() & ~repeated
+    wanted = F.filter("hdr", lambda e: e["name"] != F.lit(obs_id))
+    if items is not None:
+        wanted = F.filter(wanted, lambda e: e["name"].isin(*items))
+    parts = parts.select(
+        "table_name",
+        "rowh",
+        "has_row",
+        wanted.alias("items"),
+        F.when(usable, F.arrays_zip("rows", "keys")).alias("rk"),
+        F.when(repeated, F.array(F.lit("repeated_key"))).alias("faults"),
+    )
+    bad = _explode_each(parts, ["table_name"], "faults", "reason")
+    rows = _explode_each(parts, ["table_name", "rowh", "has_row", "items"], "rk", "rk")
+    cells = _explode_each(rows, ["table_name", "rowh", "has_row", "rk"], "items", "h")
+    value = _frame_value(F.col("has_row"), F.col("rowh"), F.col("rk.rows.cs"), F.col("rk.rows.r"), F.col("h.k"))
+    out = cells.select(
+        "table_name", F.col("rk.keys").alias("obs_id"), F.col("h.name").alias("item"), value.alias("value")
+    )
+    return out, bad
+
+
 def table_extract(frame: DataFrame, obs_id: str, items: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Chosen columns of each framed table keyed by ``obs_id``.
 

@@ -239,10 +239,8 @@ def load_table_documents(spark: SparkSession, root: str, stored_names: DataFrame
 
 def extract_documents(spark: SparkSession, root: str, obs_id: str = "flight_id") -> DataFrame:
     """Columns of each stored table keyed by ``obs_id``; tables with repeated keys are reported."""
-    from sparkseries.plans.reads import frame_documents
-
     run = new_run_dir(spark, "extract")
-    out, bad = docs.table_extract(frame_documents(spark, root), obs_id)
+    out, bad = docs.extract_documents(docs.accepted_documents(_t(spark, root, "table_docs")), obs_id)
     write_table(bad, f"{run}/repeated_keys")
     return out
 

@@ -227,7 +227,7 @@ def flatten_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def frame_documents(spark: SparkSession, root: str) -> DataFrame:
-    return docs.table_to_frame(flatten_documents(spark, root))
+    return docs.frame_documents(docs.accepted_documents(_t(spark, root, "table_docs")))
 
 
 def rebuild_documents(spark: SparkSession, root: str) -> DataFrame:

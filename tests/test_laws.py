@@ -188,3 +188,35 @@ def test_extract_reports_repeated_keys(spark, odd):
     keys = frame.where("col_name = 'flight_id'").groupBy("table_name", "value").count().where("count > 1")
     assert bad_names == {r.table_name for r in keys.collect()}
     assert out.where(F.col("table_name").isin(*bad_names) if bad_names else F.lit(False)).count() == 0
+
+
+# Made-up table documents with odd shapes: short and empty rows, a short row
+# header, repeated, numeric and null column names, links, no column header.
+ODD_BODIES = [
+    ("a", {"headers": {"col": {"data": ["id", "x", "x", 7, None]}, "row": {"data": [None, "r1"]}},
+           "content": {"cells": [[1, "2", None], [], [3], [4, 5, 6, 7, 8]]}}),
+    ("b", {"headers": {"col": {"data": ["flight_id", "v"]}}, "content": {"cells": [["f1", 1.5], ["f1", 2]]}}),
+    ("c", {"headers": {"col": {"data": ["flight_id", "v", "w"]}, "row": {"data": []}},
+           "content": {"cells": [["f1", {"k": 1}, [1]], ["f2"], [None, True]], "links": [[{"type": "t", "context": "c"}]]}}),
+    ("d", {"content": {"cells": [[1, 2]]}}),
+    ("e", {"headers": {"col": {"data": ["flight_id"]}}, "content": {"cells": [[None], [None]]}}),
+]
+
+
+@pytest.mark.parametrize("scale", ["made", "odd", "sf0.01"])
+def test_document_framing_matches_cell_route(spark, data_root, scale):
+    if scale == "made":
+        rows = [(n, json.dumps(b)) for n, b in ODD_BODIES]
+        accepted = docs.accepted_documents(spark.createDataFrame(rows, "table_name string, body string"))
+    else:
+        accepted = docs.accepted_documents(read_table(spark, os.path.join(data_root, scale), "table_docs"))
+    by_cells = docs.table_to_frame(docs.table_from_json(accepted))
+    assert diff(docs.frame_documents(accepted).collect(), by_cells.collect()) == ""
+    for key in ["flight_id", "id"]:
+        want_out, want_bad = docs.table_extract(by_cells, key)
+        got_out, got_bad = docs.extract_documents(accepted, key)
+        assert diff(got_out.collect(), want_out.collect()) == ""
+        assert diff(got_bad.collect(), want_bad.collect()) == ""
+    got_some, _ = docs.extract_documents(accepted, "flight_id", ["v"])
+    want_some, _ = docs.table_extract(by_cells, "flight_id", ["v"])
+    assert diff(got_some.collect(), want_some.collect()) == ""
