@@ -21,6 +21,21 @@ class InvalidArgumentError(ValueError):
     """A parameter is outside what the operator accepts."""
 
 
+def explode_each(df: DataFrame, keep: list, arr: Column | str, *names: str, with_pos: bool = False) -> DataFrame:
+    """One row per element (or map entry) of ``arr``; none for a null or empty one.
+
+    A plain ``explode`` makes the optimizer infer ``size(arr) > 0`` and push
+    that filter below the projections that build ``arr``, so an expensive
+    source (a JSON parse) is evaluated once more in the filter.  The outer
+    form with a null check on the first generated column (the position, the
+    map key, or the element) stays above the generator.  With ``with_pos``
+    the first name is the position.
+    """
+    gen = F.posexplode_outer(arr) if with_pos else F.explode_outer(arr)
+    out = df.select(*keep, gen.alias(*names))
+    return out.where(F.col(names[0]).isNotNull())
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
 

@@ -41,16 +41,13 @@ def largest_datasets(members: DataFrame, k: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("size"), F.asc("dataset"))))
 
 
-def ds_create(
-    datasets: DataFrame, members: DataFrame, proposals: DataFrame, proposed_members: DataFrame
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Create datasets from proposals.
+def ds_judge(datasets: DataFrame, proposals: DataFrame, proposed_members: DataFrame) -> DataFrame:
+    """Decide each proposal: one row per proposed name with status, size and description.
 
     ``proposals`` holds (name, description) and ``proposed_members`` (name,
     pos, tsuid).  A proposal is ``invalid`` with a bad name, no members or a
     member without an id, and a ``conflict`` when its name is taken or
-    proposed twice.  Returns ``(status, datasets_after, members_after)`` where
-    status has one row per proposed name with the size of created ones.
+    proposed twice; ``size`` is the member count of created ones, else 0.
     """
     sizes = proposed_members.groupBy("name").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("tsuid").isNull()).alias("n_null")
@@ -67,14 +64,36 @@ def ds_create(
         .otherwise(F.lit("created"))
     )
     judged = judged.withColumn("status", status)
-    result = judged.select(
-        "name", "status", F.when(F.col("status") == "created", F.col("n")).otherwise(0).cast("bigint").alias("size")
+    return judged.select(
+        "name",
+        "status",
+        F.when(F.col("status") == "created", F.col("n")).otherwise(0).cast("bigint").alias("size"),
+        "description",
     )
+
+
+def ds_add_created(
+    datasets: DataFrame, members: DataFrame, judged: DataFrame, proposed_members: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Append the proposals ``ds_judge`` created to the dataset and member tables."""
     created = judged.where(F.col("status") == "created").select("name", "description")
     new_members = proposed_members.join(created.select("name"), "name", "left_semi").select(
         F.col("name").alias("dataset"), F.col("pos").cast("bigint").alias("pos"), "tsuid"
     )
-    return result, datasets.unionByName(created), members.unionByName(new_members)
+    return datasets.unionByName(created), members.unionByName(new_members)
+
+
+def ds_create(
+    datasets: DataFrame, members: DataFrame, proposals: DataFrame, proposed_members: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Create datasets from proposals (see ``ds_judge``).
+
+    Returns ``(status, datasets_after, members_after)`` where status has one
+    row per proposed name with the size of created ones.
+    """
+    judged = ds_judge(datasets, proposals, proposed_members)
+    ds_after, mem_after = ds_add_created(datasets, members, judged, proposed_members)
+    return judged.select("name", "status", "size"), ds_after, mem_after
 
 
 def ds_delete(

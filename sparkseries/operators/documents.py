@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkseries.operators.common import explode_each
+
 TOP_KEYS = ("table_desc", "headers", "content")
 DESC_KEYS = ("name", "title", "desc")
 HEADER_KEYS = ("col", "row")
@@ -137,7 +139,8 @@ def table_from_json(docs: DataFrame) -> DataFrame:
     for part in HEADER_KEYS:
         data = _get(F.col("v"), f"$.headers.{part}.data", "array<variant>")
         links = _get(F.col("v"), f"$.headers.{part}.links", "array<variant>")
-        h = parsed.select("table_name", links.alias("links"), F.posexplode(data).alias("i", "cell"))
+        h = parsed.select("table_name", data.alias("data"), links.alias("links"))
+        h = explode_each(h, ["table_name", "links"], "data", "i", "cell", with_pos=True)
         link = _json_or_null(F.try_element_at("links", (F.col("i") + 1).cast("int")))
         idx = F.col("i").cast("bigint")
         null_idx = F.lit(None).cast("bigint")
@@ -153,13 +156,15 @@ def table_from_json(docs: DataFrame) -> DataFrame:
         )
     cells = _get(F.col("v"), "$.content.cells", "array<variant>")
     links = _get(F.col("v"), "$.content.links", "array<variant>")
-    rows = parsed.select("table_name", links.alias("links"), F.posexplode(cells).alias("r", "row"))
+    rows = parsed.select("table_name", cells.alias("cells"), links.alias("links"))
+    rows = explode_each(rows, ["table_name", "links"], "cells", "r", "row", with_pos=True)
     rows = rows.select(
         "table_name",
         "r",
         _get(F.try_element_at("links", (F.col("r") + 1).cast("int")), "$", "array<variant>").alias("row_links"),
-        F.posexplode(_get(F.col("row"), "$", "array<variant>")).alias("c", "cell"),
+        _get(F.col("row"), "$", "array<variant>").alias("row_cells"),
     )
+    rows = explode_each(rows, ["table_name", "r", "row_links"], "row_cells", "c", "cell", with_pos=True)
     link = _json_or_null(F.try_element_at("row_links", (F.col("c") + 1).cast("int")))
     parts.append(
         rows.select(
@@ -259,17 +264,6 @@ def _document_parts(docs: DataFrame) -> DataFrame:
     return parts.select("table_name", last_of_name.alias("hdr"), "rowh", "has_row", "rows")
 
 
-def _explode_each(df: DataFrame, keep: list[str], arr: str, name: str) -> DataFrame:
-    """One row per element of array column ``arr`` (none for a null or empty array).
-
-    ``explode`` would make the optimizer infer ``size(arr) > 0`` and push that
-    filter below the projections that build ``arr``, evaluating the document
-    parse again inside it; ``explode_outer`` and a null check above it do not.
-    """
-    out = df.select(*keep, F.explode_outer(arr).alias(name))
-    return out.where(F.col(name).isNotNull())
-
-
 def _frame_value(has_row: Column, rowh: Column, cs: Column, r: Column, k: Column) -> Column:
     """JSON text of framed column ``k`` in content row ``r`` (null past a short row)."""
     return F.when(has_row & (k == 0), F.to_json(F.try_element_at(rowh, (r + 2).cast("int")))).otherwise(
@@ -285,8 +279,8 @@ def frame_documents(docs: DataFrame) -> DataFrame:
     no shuffle.
     """
     parts = _document_parts(docs)
-    rows = _explode_each(parts, ["table_name", "hdr", "rowh", "has_row"], "rows", "row")
-    cells = _explode_each(rows, ["table_name", "rowh", "has_row", "row"], "hdr", "h")
+    rows = explode_each(parts, ["table_name", "hdr", "rowh", "has_row"], "rows", "row")
+    cells = explode_each(rows, ["table_name", "rowh", "has_row", "row"], "hdr", "h")
     value = _frame_value(F.col("has_row"), F.col("rowh"), F.col("row.cs"), F.col("row.r"), F.col("h.k"))
     return cells.select(
         "table_name", F.col("row.r").alias("row_idx"), F.col("h.name").alias("col_name"), value.alias("value")
@@ -300,8 +294,9 @@ def extract_documents(docs: DataFrame, obs_id: str, items: list[str] | None = No
     is found with ``array_distinct`` instead of a group-by and a join.  Every
     document yields its output rows and its faults as arrays that are then
     exploded; filtering on the derived columns instead would let the
-    optimizer copy the document parse into the filter (see ``_explode_each``).  Returns ``(rows,
-    repeated)`` as ``table_extract`` does.
+    optimizer copy the document parse into the filter (see
+    ``explode_each``).  Returns ``(rows, repeated)`` as ``table_extract``
+    does.
     """
     parts = _document_parts(docs)
     key = F.try_element_at(F.filter("hdr", lambda e: e["name"] == F.lit(obs_id)), F.lit(1))["k"]
@@ -323,9 +318,9 @@ def extract_documents(docs: DataFrame, obs_id: str, items: list[str] | None = No
         F.when(usable, F.arrays_zip("rows", "keys")).alias("rk"),
         F.when(repeated, F.array(F.lit("repeated_key"))).alias("faults"),
     )
-    bad = _explode_each(parts, ["table_name"], "faults", "reason")
-    rows = _explode_each(parts, ["table_name", "rowh", "has_row", "items"], "rk", "rk")
-    cells = _explode_each(rows, ["table_name", "rowh", "has_row", "rk"], "items", "h")
+    bad = explode_each(parts, ["table_name"], "faults", "reason")
+    rows = explode_each(parts, ["table_name", "rowh", "has_row", "items"], "rk", "rk")
+    cells = explode_each(rows, ["table_name", "rowh", "has_row", "rk"], "items", "h")
     value = _frame_value(F.col("has_row"), F.col("rowh"), F.col("rk.rows.cs"), F.col("rk.rows.r"), F.col("h.k"))
     out = cells.select(
         "table_name", F.col("rk.keys").alias("obs_id"), F.col("h.name").alias("item"), value.alias("value")

@@ -287,13 +287,15 @@ def delete_datasets_deep(spark: SparkSession, root: str, names: DataFrame | None
 def create_datasets(spark: SparkSession, root: str, proposals: DataFrame, proposed_members: DataFrame) -> DataFrame:
     """Create proposed datasets; returns one status row per proposed name."""
     run = new_run_dir(spark, "ds-create")
-    status, ds_after, mem_after = ds.ds_create(
-        _t(spark, root, "datasets"), _t(spark, root, "members"), proposals, proposed_members
-    )
-    status = write_table(status, f"{run}/status")
+    datasets = _t(spark, root, "datasets")
+    # Both the decision and the new memberships read the proposed members:
+    # write them once instead of computing their positions twice.
+    proposed_members = write_table(proposed_members, f"{run}/proposed_members")
+    judged = write_table(ds.ds_judge(datasets, proposals, proposed_members), f"{run}/judged")
+    ds_after, mem_after = ds.ds_add_created(datasets, _t(spark, root, "members"), judged, proposed_members)
     write_table(ds_after, f"{run}/datasets")
     write_table(mem_after, f"{run}/members")
-    return status
+    return judged.select("name", "status", "size")
 
 
 def delete_datasets(spark: SparkSession, root: str, names: DataFrame) -> DataFrame:
