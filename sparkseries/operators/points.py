@@ -69,12 +69,26 @@ def stored_bounds(metadata: DataFrame) -> DataFrame:
     )
 
 
-def ts_fetch_default(points: DataFrame, metadata: DataFrame, series: DataFrame) -> DataFrame:
-    """Points of every registered series between its stored start and end dates."""
-    bounds = stored_bounds(metadata).where(F.col("sd").isNotNull() & F.col("ed").isNotNull())
+def ts_fetch_default(
+    points: DataFrame, metadata: DataFrame, series: DataFrame, sd: int | None = None, ed: int | None = None
+) -> DataFrame:
+    """Points of every registered series between its bounds.
+
+    A bound that is given applies to every series; an omitted one comes from
+    each series' stored start or end date.  A series still missing a bound
+    gives no rows.
+    """
+    check_range(0 if sd is None else sd, ed)
+    stored = stored_bounds(metadata)
+    bounds = stored.select(
+        "tsuid",
+        (F.col("sd") if sd is None else F.lit(sd).cast("bigint")).alias("sd"),
+        (F.col("ed") if ed is None else F.lit(ed).cast("bigint")).alias("ed"),
+    ).where(F.col("sd").isNotNull() & F.col("ed").isNotNull())
     bounds = bounds.join(series.select("tsuid"), "tsuid", "left_semi")
     b = broadcast_if_small(bounds)
-    joined = points.join(b, "tsuid").where(F.col("ts_ms").between(F.col("sd"), F.col("ed")))
+    # Given bounds also reach the Parquet scan as pushed filters.
+    joined = points.where(time_filter(sd, ed)).join(b, "tsuid").where(F.col("ts_ms").between(F.col("sd"), F.col("ed")))
     return distinct_points(joined)
 
 

@@ -85,7 +85,8 @@ def delete_series(spark: SparkSession, root: str, ids: DataFrame | None = None,
         ids = series.where(F.col("metric") == F.lit(metric)).select("tsuid")
     ids = ids.select("tsuid").distinct()
     refused = ids.join(members.select("tsuid"), "tsuid", "left_semi").withColumn("reason", F.lit("conflict"))
-    gone = broadcast_if_small(ids.join(members.select("tsuid"), "tsuid", "left_anti"))
+    # Three tables are filtered by the deleted ids: decide them once.
+    gone = broadcast_if_small(write_table(ids.join(members.select("tsuid"), "tsuid", "left_anti"), f"{run}/deleted"))
     write_table(refused, f"{run}/rejected")
     new_series = write_table(series.join(gone, "tsuid", "left_anti"), f"{run}/series")
     new_points = write_table(_t(spark, root, "points").join(gone, "tsuid", "left_anti"), f"{run}/points")

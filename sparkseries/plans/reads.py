@@ -284,6 +284,25 @@ def dataset_points_in_range(
     )
 
 
+def dataset_fetch_stored_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Points of every dataset's member series, each read between its stored start and end dates.
+
+    This is reading a dataset and then each member's data, done for all
+    datasets at once: every member series is fetched once, then paired with
+    the datasets that list it (a series listed twice in one dataset counts
+    once there).  Members of unknown datasets and unregistered ids are left
+    out.
+    """
+    series = _t(spark, root, "series")
+    known = _t(spark, root, "datasets").select(F.col("name").alias("dataset"))
+    pairs = _t(spark, root, "members").join(known, "dataset", "left_semi").select("dataset", "tsuid").distinct()
+    pairs = pairs.join(series.select("tsuid", "fid"), "tsuid")
+    pts = pt.ts_fetch_default(
+        _t(spark, root, "points"), _t(spark, root, "metadata"), pairs.select("tsuid").distinct()
+    )
+    return pts.join(broadcast_if_small(pairs), "tsuid").select("dataset", "tsuid", "fid", "ts_ms", "value")
+
+
 def dataset_yearly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Series and distinct points per dataset per UTC year, each member counted once.
 

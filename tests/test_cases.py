@@ -383,3 +383,28 @@ def test_series_key_ignores_tag_order(spark):
     got = sr.ts_series_key(spark.createDataFrame(rows, "metric string, tags map<string,string>")).collect()
     assert [(r.key_fid, r.nb_rows) for r in got] == [("m{a=x+y,b=2}", 2)]
     assert got[0].tsuid == hashlib.md5(b"m{a=x+y,b=2}").hexdigest()
+
+
+def test_fetch_default_fills_only_omitted_bounds(spark):
+    points = pts(spark, [("a", T + i, float(i)) for i in range(10)] + [("b", T + i, 1.0) for i in range(10)])
+    metadata = spark.createDataFrame(
+        [
+            ("a", "sys_start_date", str(T + 2), "date"),
+            ("a", "sys_end_date", str(T + 6), "date"),
+            ("b", "sys_start_date", str(T + 5), "date"),
+        ],
+        MD,
+    )
+    series = spark.createDataFrame([("a",), ("b",)], "tsuid string")
+
+    def times(df):
+        return sorted((r.tsuid, r.ts_ms - T) for r in df.collect())
+
+    assert times(pt.ts_fetch_default(points, metadata, series)) == [("a", t) for t in range(2, 7)]
+    # An end bound given by the caller completes b, whose stored end is missing.
+    got = times(pt.ts_fetch_default(points, metadata, series, ed=T + 7))
+    assert got == [("a", t) for t in range(2, 8)] + [("b", t) for t in range(5, 8)]
+    got = times(pt.ts_fetch_default(points, metadata, series, sd=T + 4))
+    assert got == [("a", t) for t in range(4, 7)]
+    with pytest.raises(InvalidArgumentError):
+        pt.ts_fetch_default(points, metadata, series, sd=-1)
