@@ -10,6 +10,8 @@ value as JSON text.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -445,6 +447,32 @@ def document_summary(docs: DataFrame) -> DataFrame:
     )
 
 
+def name_pattern(name: str) -> str:
+    """Anchored regular expression for a table name where ``*`` stands for any characters."""
+    return "^" + ".*".join(re.escape(part) for part in name.split("*")) + "$"
+
+
+def table_list(stored: DataFrame, name: str | None = None, strict: bool = True) -> DataFrame:
+    """Catalogue of stored documents: title, description, row count and column names.
+
+    ``name`` filters by table name: exactly when ``strict``, else with ``*``
+    matching any characters.  Column names are the column header entries as
+    text, in header order (null without a header).
+    """
+    if name is not None:
+        cond = F.col("table_name") == F.lit(name) if strict else F.col("table_name").rlike(name_pattern(name))
+        stored = stored.where(cond)
+    parsed = stored.select("table_name", F.parse_json("body").alias("v"))
+    header = _get(F.col("v"), "$.headers.col.data", "array<variant>")
+    return parsed.select(
+        "table_name",
+        _get(F.col("v"), "$.table_desc.title", "string").alias("title"),
+        _get(F.col("v"), "$.table_desc.desc", "string").alias("description"),
+        F.array_size(_get(F.col("v"), "$.content.cells", "array<variant>")).cast("bigint").alias("n_rows"),
+        F.transform(header, lambda h: cell_text(F.to_json(h))).alias("col_names"),
+    )
+
+
 def load_documents(docs: DataFrame, stored_names: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Validate submissions and decide which to store, create-only by name.
 

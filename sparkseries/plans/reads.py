@@ -230,6 +230,11 @@ def frame_documents(spark: SparkSession, root: str) -> DataFrame:
     return docs.frame_documents(docs.accepted_documents(_t(spark, root, "table_docs")))
 
 
+def list_documents(spark: SparkSession, root: str, name: str | None = None, strict: bool = True) -> DataFrame:
+    """Stored table documents (valid, one per name) with title, description, rows and column names."""
+    return docs.table_list(docs.accepted_documents(_t(spark, root, "table_docs")), name, strict)
+
+
 def rebuild_documents(spark: SparkSession, root: str) -> DataFrame:
     return docs.table_to_json(flatten_documents(spark, root))
 

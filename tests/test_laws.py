@@ -220,3 +220,35 @@ def test_document_framing_matches_cell_route(spark, data_root, scale):
     got_some, _ = docs.extract_documents(accepted, "flight_id", ["v"])
     want_some, _ = docs.table_extract(by_cells, "flight_id", ["v"])
     assert diff(got_some.collect(), want_some.collect()) == ""
+
+
+def test_table_list_matches_parsed_documents(spark, odd):
+    accepted = docs.accepted_documents(read_table(spark, odd, "table_docs"))
+    want = []
+    for r in accepted.collect():
+        body = json.loads(r.body)
+        desc = body.get("table_desc") or {}
+        header = (body.get("headers") or {}).get("col")
+        names = None
+        if header is not None:
+            names = [h if isinstance(h, str) else json.dumps(h) for h in header["data"]]
+        want.append((r.table_name, desc.get("title"), desc.get("desc"), len(body["content"]["cells"]), names))
+    got = [tuple(r) for r in docs.table_list(accepted).collect()]
+    assert diff(got, want) == ""
+
+
+def test_table_list_name_filter(spark):
+    body = json.dumps({"content": {"cells": [[1]]}})
+    # Made-up names, including regular-expression characters that must match literally.
+    names = ["tbl_a_1", "tbl_b_1", "tbl_a_2", "x.y", "xzy"]
+    stored = spark.createDataFrame([(n, body) for n in names], "table_name string, body string")
+
+    def listed(name, strict):
+        return sorted(r.table_name for r in docs.table_list(stored, name, strict).collect())
+
+    assert listed(None, True) == sorted(names)
+    assert listed("tbl_a_1", True) == ["tbl_a_1"]
+    assert listed("tbl_*", True) == []
+    assert listed("tbl_a_*", False) == ["tbl_a_1", "tbl_a_2"]
+    assert listed("*_1", False) == ["tbl_a_1", "tbl_b_1"]
+    assert listed("x.y", False) == ["x.y"]
