@@ -473,6 +473,13 @@ def table_list(stored: DataFrame, name: str | None = None, strict: bool = True)
     )
 
 
+def table_delete(stored: DataFrame, names: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored documents without the given table names; names not stored come back as ``not_found``."""
+    gone = names.select("table_name").distinct()
+    missing = gone.join(stored.select("table_name"), "table_name", "left_anti").withColumn("reason", F.lit("not_found"))
+    return stored.join(gone, "table_name", "left_anti").select("table_name", "body"), missing
+
+
 def load_documents(docs: DataFrame, stored_names: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Validate submissions and decide which to store, create-only by name.
 

@@ -332,6 +332,17 @@ def delete_results(spark: SparkSession, root: str, rids: DataFrame) -> DataFrame
     return write_table(after, f"{run}/results")
 
 
+def delete_documents(spark: SparkSession, root: str, names: DataFrame) -> DataFrame:
+    """Remove stored table documents by name; unknown names are reported.
+
+    Returns the names and bodies of the documents left stored.
+    """
+    run = new_run_dir(spark, "table-delete")
+    after, missing = docs.table_delete(docs.accepted_documents(_t(spark, root, "table_docs")), names)
+    write_table(missing, f"{run}/not_found")
+    return write_table(after, f"{run}/tables")
+
+
 def dataset_slope_results(
     spark: SparkSession, root: str, dataset: str | None = None, pid: str = "slope_run", slice_rows: int = SLICE_ROWS
 ) -> DataFrame:

@@ -408,3 +408,11 @@ def test_fetch_default_fills_only_omitted_bounds(spark):
     assert got == [("a", t) for t in range(4, 7)]
     with pytest.raises(InvalidArgumentError):
         pt.ts_fetch_default(points, metadata, series, sd=-1)
+
+
+def test_table_delete_reports_missing_names(spark):
+    stored = spark.createDataFrame([("t1", "{}"), ("t2", "{}")], "table_name string, body string")
+    names = spark.createDataFrame([("t1",), ("t1",), ("nope",)], "table_name string")
+    after, missing = docs.table_delete(stored, names)
+    assert [r.table_name for r in after.collect()] == ["t2"]
+    assert [(r.table_name, r.reason) for r in missing.collect()] == [("nope", "not_found")]
