@@ -17,7 +17,6 @@ from sparkseries.operators.common import (
     SLICE_ROWS,
     InvalidArgumentError,
     broadcast_if_small,
-    collapse_points,
     count_distinct_times,
     distinct_points,
     time_slices,
@@ -143,7 +142,11 @@ def ts_to_arrays(points: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     array of a series is one value, so its size is bounded by what one row
     can hold.
     """
-    b = time_slices(distinct_points(points), slice_rows)
+    # Slices are cut before de-duplication: a repeated point always falls in
+    # the same slice, so after one shuffle on (tsuid, slice) the distinct and
+    # the per-slice collection both run without another exchange.
+    b = time_slices(points.select("tsuid", "ts_ms", "value"), slice_rows).repartition("tsuid", "slice")
+    b = b.dropDuplicates(["tsuid", "slice", "ts_ms", "value"])
     chunks = b.groupBy("tsuid", "slice").agg(
         F.array_sort(F.collect_list(F.struct("ts_ms", "value"))).alias("chunk")
     )
@@ -159,8 +162,11 @@ def ts_slope(points: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     paired with the first point of the next non-empty slice of the same
     series, found from a small per-slice table.
     """
-    one = collapse_points(points.select("tsuid", "ts_ms", "value"))
-    pts = time_slices(one, slice_rows).repartition("tsuid", "slice")
+    # Slices are cut on the raw points and repeats collapse after the shuffle
+    # on (tsuid, slice): every repeat of a time lies in one slice, so the
+    # collapse, the window and the per-slice firsts share that one exchange.
+    sliced = time_slices(points.select("tsuid", "ts_ms", "value"), slice_rows).repartition("tsuid", "slice")
+    pts = sliced.groupBy("tsuid", "slice", "ts_ms").agg(F.max("value").alias("value"))
     w = Window.partitionBy("tsuid", "slice").orderBy("ts_ms")
     inner = pts.withColumn("t2", F.lead("ts_ms").over(w)).withColumn("v2", F.lead("value").over(w))
     firsts = pts.groupBy("tsuid", "slice").agg(
