@@ -50,11 +50,11 @@ def op_apply_pandas(
     return sliced.groupBy("tsuid", "slice").applyInPandas(run, schema)
 
 
-SLICE_SCHEMA = "tsuid string, slice bigint, n long, total double, sq_total double, lo double, hi double, first_ms long, last_ms long"
+SLICE_SCHEMA = "tsuid string, slice bigint, n long, total double, m2 double, lo double, hi double, first_ms long, last_ms long"
 
 
 def slice_stats(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Count, sums, extremes and time span of the non-NaN values of one slice."""
+    """Count, sum, squared deviations from the slice mean, extremes and time span of the non-NaN values."""
     vals = pdf["value"].dropna()
     return pd.DataFrame(
         {
@@ -62,7 +62,7 @@ def slice_stats(pdf: pd.DataFrame) -> pd.DataFrame:
             "slice": [int(pdf["slice"].iloc[0])],
             "n": [int(vals.size)],
             "total": [float(vals.sum())],
-            "sq_total": [float((vals * vals).sum())],
+            "m2": [float(((vals - vals.mean()) ** 2).sum()) if vals.size else 0.0],
             "lo": [float(vals.min()) if vals.size else float("nan")],
             "hi": [float(vals.max()) if vals.size else float("nan")],
             "first_ms": [int(pdf["ts_ms"].iloc[0])],
@@ -72,23 +72,32 @@ def slice_stats(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def series_stats_from_slices(slices: DataFrame) -> DataFrame:
-    """Combine ``slice_stats`` rows into mean, standard deviation and range per series."""
+    """Combine ``slice_stats`` rows into mean, standard deviation and range per series.
+
+    Squared deviations are merged exactly: each slice adds its own plus
+    ``n * (slice mean - series mean)^2``, which avoids the cancellation of
+    a sum of squares minus a squared mean.  The slice table is small, so the
+    second pass over it is cheap.
+    """
     agg = slices.groupBy("tsuid").agg(
         F.sum("n").alias("n"),
         F.sum("total").alias("total"),
-        F.sum("sq_total").alias("sq_total"),
         F.min(F.when(F.col("n") > 0, F.col("lo"))).alias("min_value"),
         F.max(F.when(F.col("n") > 0, F.col("hi"))).alias("max_value"),
         F.min("first_ms").alias("first_ms"),
         F.max("last_ms").alias("last_ms"),
     )
     mean = F.col("total") / F.col("n")
-    var = F.greatest(F.lit(0.0), F.col("sq_total") / F.col("n") - mean * mean)
-    return agg.select(
+    agg = agg.withColumn("mean", F.when(F.col("n") > 0, mean))
+    spread = slices.where(F.col("n") > 0).join(agg.select("tsuid", F.col("mean").alias("_mean")), "tsuid")
+    shift = F.col("total") / F.col("n") - F.col("_mean")
+    m2 = spread.groupBy("tsuid").agg(F.sum(F.col("m2") + F.col("n") * shift * shift).alias("_m2"))
+    out = agg.join(m2, "tsuid", "left")
+    return out.select(
         "tsuid",
         F.col("n").alias("nb_values"),
-        F.when(F.col("n") > 0, mean).alias("mean"),
-        F.when(F.col("n") > 0, F.sqrt(var)).alias("std"),
+        "mean",
+        F.when(F.col("n") > 0, F.sqrt(F.greatest(F.lit(0.0), F.col("_m2") / F.col("n")))).alias("std"),
         "min_value",
         "max_value",
         "first_ms",

@@ -29,6 +29,7 @@ def dataset_series_stats(
     if dataset is None:
         dataset = largest_dataset(members)
     pts = dataset_points(read_table(spark, root, "points"), members, dataset)
-    slices = op_apply_pandas(pts, slice_stats, SLICE_SCHEMA, slice_rows)
     run = new_run_dir(spark, "apply")
+    # The combine reads the slice table twice; writing it keeps the pandas function to one run.
+    slices = write_table(op_apply_pandas(pts, slice_stats, SLICE_SCHEMA, slice_rows), f"{run}/slices")
     return write_table(series_stats_from_slices(slices), f"{run}/outputs")

@@ -50,24 +50,32 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
     """Lazy DataFrame over one table of the store folder ``root``.
 
-    A table of some size stored in fewer splits than the session has cores
-    (a file with one or two row groups) is spread round-robin over the
-    cores, so the work after the scan runs in parallel.  Tiny tables and
-    tables that already have many splits are returned as scanned.  Filters
-    and column pruning still reach the scan through the repartition.
+    A table of some size stored in fewer splits than its rows call for (a
+    file with one or two row groups) is spread round-robin over one
+    partition per ``SPREAD_ROWS_PER_PART`` rows, at most one per core, so
+    the work after the scan runs in parallel without cutting a medium table
+    into thousands of slivers on a large cluster.  Tiny tables and tables
+    that already have enough splits are returned as scanned.  Filters and
+    column pruning still reach the scan through the repartition.
     """
     df = spark.read.parquet(table_path(root, name))
     if spread:
         cores = spark.sparkContext.defaultParallelism
         min_rows = int(spark.conf.get("sparkseries.spreadMinRows", str(SPREAD_MIN_ROWS)))
+        splits = df.rdd.getNumPartitions()
         # Parquet answers the count from file footers; it runs only for few-split tables.
-        if df.rdd.getNumPartitions() < cores and df.count() >= min_rows:
-            df = df.repartition(cores)
+        if splits < cores:
+            rows = df.count()
+            parts = min(cores, -(-rows // SPREAD_ROWS_PER_PART))
+            if rows >= min_rows and parts > splits:
+                df = df.repartition(parts)
     return df
 
 
 # Tables with fewer rows are never spread: a shuffle would cost more than it saves.
 SPREAD_MIN_ROWS = 100_000
+# Rows per partition aimed at when a table is spread.
+SPREAD_ROWS_PER_PART = 20_000
 
 
 @dataclass(frozen=True)

@@ -252,3 +252,16 @@ def test_table_list_name_filter(spark):
     assert listed("tbl_a_*", False) == ["tbl_a_1", "tbl_a_2"]
     assert listed("*_1", False) == ["tbl_a_1", "tbl_b_1"]
     assert listed("x.y", False) == ["x.y"]
+
+
+def test_series_stats_stay_exact_for_large_offsets(spark):
+    from sparkseries.operators.apply import SLICE_SCHEMA, op_apply_pandas, series_stats_from_slices, slice_stats
+
+    # Made-up readings: a large constant level with a small spread, cut into several slices.
+    vals = [1e9 + (i % 7) * 1e-3 for i in range(400)]
+    rows = [("s", 1_000 * i, v) for i, v in enumerate(vals)] + [("s", 10, float("nan"))]
+    points = spark.createDataFrame(rows, "tsuid string, ts_ms bigint, value double")
+    r = series_stats_from_slices(op_apply_pandas(points, slice_stats, SLICE_SCHEMA, 60)).first()
+    assert r.nb_values == 400
+    assert math.isclose(r.mean, float(np.mean(vals)), rel_tol=1e-12)
+    assert math.isclose(r.std, float(np.std(vals)), rel_tol=1e-6)
