@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,10 +45,16 @@ def op_apply_pandas(
     """
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return fn(pdf.sort_values(["ts_ms", "value"], kind="mergesort").reset_index(drop=True))
+        # np.lexsort sorts by its last key first: time, then value.
+        order = np.lexsort((pdf["value"].to_numpy(), pdf["ts_ms"].to_numpy()))
+        return fn(pdf.take(order).reset_index(drop=True))
 
     sliced = time_slices(points.select("tsuid", "ts_ms", "value"), slice_rows)
-    return sliced.groupBy("tsuid", "slice").applyInPandas(run, schema)
+    # Python work per group outweighs the group's bytes, so adaptive execution
+    # would merge these shuffle partitions into a few tasks.  A repartition with
+    # an explicit count keeps the groups spread; the grouping reuses it.
+    parts = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartition(parts, "tsuid", "slice").groupBy("tsuid", "slice").applyInPandas(run, schema)
 
 
 SLICE_SCHEMA = "tsuid string, slice bigint, n long, total double, m2 double, lo double, hi double, first_ms long, last_ms long"
@@ -55,18 +62,22 @@ SLICE_SCHEMA = "tsuid string, slice bigint, n long, total double, m2 double, lo
 
 def slice_stats(pdf: pd.DataFrame) -> pd.DataFrame:
     """Count, sum, squared deviations from the slice mean, extremes and time span of the non-NaN values."""
-    vals = pdf["value"].dropna()
+    raw = pdf["value"].to_numpy(dtype="float64")
+    vals = raw[~np.isnan(raw)]
+    times = pdf["ts_ms"].to_numpy()
+    n = int(vals.size)
+    total = float(vals.sum())
     return pd.DataFrame(
         {
-            "tsuid": [pdf["tsuid"].iloc[0]],
-            "slice": [int(pdf["slice"].iloc[0])],
-            "n": [int(vals.size)],
-            "total": [float(vals.sum())],
-            "m2": [float(((vals - vals.mean()) ** 2).sum()) if vals.size else 0.0],
-            "lo": [float(vals.min()) if vals.size else float("nan")],
-            "hi": [float(vals.max()) if vals.size else float("nan")],
-            "first_ms": [int(pdf["ts_ms"].iloc[0])],
-            "last_ms": [int(pdf["ts_ms"].iloc[-1])],
+            "tsuid": [pdf["tsuid"].iat[0]],
+            "slice": [int(pdf["slice"].iat[0])],
+            "n": [n],
+            "total": [total],
+            "m2": [float(np.square(vals - total / n).sum()) if n else 0.0],
+            "lo": [float(vals.min()) if n else float("nan")],
+            "hi": [float(vals.max()) if n else float("nan")],
+            "first_ms": [int(times[0])],
+            "last_ms": [int(times[-1])],
         }
     )
 
