@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Rows above which a lookup side is joined by shuffle instead of broadcast.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Estimated bytes above which a lookup side is joined by shuffle instead of broadcast.
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 # Sequence value given to stored points so that any incoming row outranks them.
 STORED_SEQ = -(2**63)
 # Target rows per slice for jobs that must order the rows of one series or group.
@@ -36,18 +38,27 @@ def explode_each(df: DataFrame, keep: list, arr: Column | str, *names: str, with
     return out.where(F.col(names[0]).isNotNull())
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows of at most ``max_bytes``.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap on a
-    large side.  A larger side is returned unchanged and joined by shuffle;
-    adaptive execution then splits skewed partitions of the other side.
+    One probe over at most ``max_rows + 1`` rows counts them and sums the
+    length of each row's JSON text, a close upper estimate of the bytes the
+    broadcast table holds, so the check stays cheap on a large side and a
+    side of few but wide rows (long tag maps) is not broadcast either.  A
+    larger side is returned unchanged and joined by shuffle; adaptive
+    execution then splits skewed partitions of the other side.  The limits
+    come from ``sparkseries.broadcast.maxRows`` and
+    ``sparkseries.broadcast.maxBytes`` when not given.
     """
+    conf = df.sparkSession.conf
     if max_rows is None:
-        conf = df.sparkSession.conf.get("sparkseries.broadcast.maxRows", None)
-        max_rows = int(conf) if conf else DEFAULT_BROADCAST_ROWS
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+        max_rows = int(conf.get("sparkseries.broadcast.maxRows", None) or DEFAULT_BROADCAST_ROWS)
+    if max_bytes is None:
+        max_bytes = int(conf.get("sparkseries.broadcast.maxBytes", None) or DEFAULT_BROADCAST_BYTES)
+    row_bytes = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b")).first()
+    small = probe["n"] <= max_rows and (probe["b"] or 0) <= max_bytes
+    return F.broadcast(df) if small else df
 
 
 def index_within(

@@ -416,3 +416,17 @@ def test_table_delete_reports_missing_names(spark):
     after, missing = docs.table_delete(stored, names)
     assert [r.table_name for r in after.collect()] == ["t2"]
     assert [(r.table_name, r.reason) for r in missing.collect()] == [("nope", "not_found")]
+
+
+def test_broadcast_only_within_row_and_byte_bounds(spark):
+    from sparkseries.operators.common import broadcast_if_small
+
+    # Made-up lookup rows with a wide tag map.
+    wide = spark.createDataFrame(
+        [(f"id{i}", {f"k{j}": "v" * 20 for j in range(10)}) for i in range(50)], "tsuid string, tags map<string,string>"
+    )
+    assert broadcast_if_small(wide) is not wide
+    assert broadcast_if_small(wide, max_rows=49) is wide
+    assert broadcast_if_small(wide, max_bytes=1_000) is wide
+    empty = wide.where(F.lit(False))
+    assert broadcast_if_small(empty, max_bytes=0) is not empty
