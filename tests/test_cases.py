@@ -1,4 +1,4 @@
-"""Small hand-built cases: the reference's own examples and the decisions on unclear behaviour."""
+"""Small hand-built cases: documented examples and the decisions on unclear behaviour."""
 
 import hashlib
 import json
