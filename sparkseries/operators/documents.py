@@ -118,12 +118,14 @@ def table_validate(docs: DataFrame) -> DataFrame:
 def accepted_documents(docs: DataFrame) -> DataFrame:
     """Valid documents, one per table name; a name with two different valid bodies is dropped.
 
-    One shuffle on the table name: exact repeats collapse in the distinct count.
+    One shuffle on the table name: a name has a single distinct valid body
+    exactly when its smallest and largest valid bodies are equal, so exact
+    repeats collapse without a distinct count (which would shuffle twice).
     """
     parsed = docs.select("table_name", "body", F.try_parse_json("body").alias("_v"))
     valid = parsed.where(document_reason(F.col("_v")).isNull())
-    per_name = valid.groupBy("table_name").agg(F.count_distinct("body").alias("n"), F.first("body").alias("body"))
-    return per_name.where(F.col("n") == 1).select("table_name", "body")
+    per_name = valid.groupBy("table_name").agg(F.min("body").alias("body"), F.max("body").alias("_hi"))
+    return per_name.where(F.col("body") == F.col("_hi")).select("table_name", "body")
 
 
 def _json_or_null(v: Column) -> Column:
