@@ -14,11 +14,13 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,12 +31,20 @@ from sparkseries.llm.text import read_text_table
 from sparkseries.sources.workspace import new_run_dir
 
 VOCABULARY = "byte_bpe_50k.json"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 250_000
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
 
 # A space with white space on both sides, or before it at the end of a text.
 _INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
+# How the byte-level tokenizer splits a text before it merges; merges never cross these pieces.
+_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+
+def _visible_bytes() -> dict[int, int]:
+    """The character that stands for each byte in the vocabulary: itself if printable, else one from U+0100 on."""
+    hidden = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xFF and b != 0xAD)]
+    return {b: 0x100 + i for i, b in enumerate(hidden)}
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -47,34 +57,53 @@ class Encoder:
     Such a tokenizer never merges across the space before a word, so a text's
     ids are those of its words, each with the space before it.  Only a space
     inside a longer run of white space belongs to no word; texts that have one
-    are encoded in one piece.  ``CACHED_WORDS`` bounds the memory of the words.
+    are encoded in one piece, and so are words with special tokens.
+
+    Words are kept in two generations of ``CACHED_WORDS``; a full one becomes the
+    older, and only words still in use move on, so memory is bounded.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
+        self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.visible = _visible_bytes()
+        self.space = chr(self.visible[0x20])
         self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        self.older: dict[str, bytes] = {}
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        shown = piece.encode().decode("latin-1")
+        shown = shown.replace(" ", self.space) if shown.isprintable() else shown.translate(self.visible)
+        ids = [t.id for t in self.merge(shown)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a word with the space before it."""
+        if word.isalpha():
+            return self._piece(" " + word)
+        if any(x in word for x in self.special):
+            return self._whole(" " + word)
+        first, *others = _PIECES.findall(" " + word)
+        start = self.known.get(first[1:]) or self._piece(first)
+        return start + b"".join(map(self._piece, others))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
         if _INNER_SPACE.search(text):
-            return self._encode([text])[0]
+            return self._whole(text)
         first, *words = text.split(" ")
-        known = self.known
-        new = set(words).difference(known)
-        if new:
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = set(words)
-            new = list(new)
-            known.update(zip(new, self._encode([" " + w for w in new])))
-        start = self._encode([first])[0] if first else b""
-        return start + b"".join(map(known.__getitem__, words))
+        new = set(words).difference(self.known)
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known, self.older, new = {}, self.known, set(words)
+        for word in new:
+            self.known[word] = self.older.get(word) or self._word(word)
+        return (self._whole(first) if first else b"") + b"".join(map(self.known.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
