@@ -6,7 +6,10 @@ are dealt to subtrees by a short prefix; a prefix with more than
 ``subtree_leaves`` suffixes is extended to the whole window, so that every
 subtree fits in memory.  The leaves of a subtree are sorted by the fingerprint of
 their first ``window`` words: neighbours that agree meet in a deep node, and runs
-of such suffixes in a document are its maximal repeats.
+of such suffixes in a document are its maximal repeats.  Suffixes that already
+meet within a task's own texts are settled there; only one of them is dealt out
+as a witness for the rest of the corpus, so a passage that stands in a third of
+all documents sends one leaf from each piece of the input.
 
 The short prefix of a window's subtree is its anchor: the phrase of
 ``anchor_words`` words in it with the lowest fingerprint.  Equal windows have
@@ -28,15 +31,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from sparkseries.llm.bloom import BlockedBloom
-from sparkseries.llm.text import SPACES, Words, read_text_table, words_of
+from sparkseries.llm.text import SPACES, Words, mix, read_text_table, words_of
 from sparkseries.sources.workspace import new_run_dir, write_table
 
 WINDOW = 35
 ANCHOR_WORDS = 12
 SUBTREE_LEAVES = 100_000
 
+# Suffixes starting at ``count`` words in a row from ``first``; without a subtree they are known to repeat.
 LEAVES = StructType(
-    [StructField("anchor", LongType()), StructField("first", IntegerType()), StructField("prints", ArrayType(LongType()))]
+    [
+        StructField("subtree", LongType()),
+        StructField("first", IntegerType()),
+        StructField("count", IntegerType()),
+        StructField("prints", ArrayType(LongType())),
+    ]
 )
 KEPT = StructType([StructField("n_words", LongType()), StructField("n_removed", LongType()), StructField("text", StringType())])
 
@@ -91,38 +100,75 @@ def anchor_column(text: Column, window: int, anchor_words: int) -> Column:
     return compute.asNondeterministic()(text)
 
 
-def leaf_column(text: Column, repeated: BlockedBloom, window: int, anchor_words: int) -> Column:
-    """Suffixes of each text that may repeat: the fingerprints of their first ``window`` words, by anchor."""
+def consecutive(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and size of the runs in which the first column grows by one and the others stay the same."""
+    at, others = columns[0], columns[1:]
+    new = np.append(True, at[1:] != at[:-1] + 1)[: len(at)]
+    for x in others:
+        new[1:] |= x[1:] != x[:-1]
+    start = np.flatnonzero(new)
+    return start, np.diff(np.append(start, len(at)))
+
+
+def leaf_column(text: Column, repeated: BlockedBloom, crowded: BlockedBloom, window: int, anchor_words: int) -> Column:
+    """Suffixes of each text that may repeat, as runs with the fingerprints of their first ``window`` words."""
 
     @F.arrow_udf(ArrayType(LEAVES))
     def compute(texts: pa.Array) -> pa.Array:
-        parts = [(np.zeros(0, np.int64),) * 5]
+        parts = [[np.zeros(0, np.int64)] * 5]
         for w in words_of(texts, SPACES):
-            doc, anchor, first, count = anchor_runs(w, window, anchor_words)
+            _, anchor, first, size = anchor_runs(w, window, anchor_words)
             keep = repeated.may_hold(anchor)
-            doc, anchor, first, count = doc[keep], anchor[keep], first[keep], count[keep]
-            source = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-            prints = w.windows(window).view(np.int64)[source] if len(source) else source
-            parts.append((doc + w.first, anchor, first - w.bounds[doc], count, prints))
-        doc, anchor, first, count, prints = (np.concatenate(x) for x in zip(*parts))
-        prints = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(count)), pa.int32()), pa.array(prints))
-        leaves = pa.StructArray.from_arrays([pa.array(anchor), pa.array(first, pa.int32()), prints], LEAVES.names)
-        return pa.ListArray.from_arrays(pa.array(list_offsets(doc, len(texts)), pa.int32()), leaves)
+            anchor, first, size = anchor[keep], first[keep], size[keep]
+            if not len(anchor):
+                continue
+            at = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+            prints = w.windows(window).view(np.int64)[at]
+            subtree = np.repeat(anchor, size)
+            wide = np.repeat(crowded.may_hold(anchor), size)
+            subtree[wide] = mix(subtree[wide].view(np.uint64) + prints[wide].view(np.uint64)).view(np.int64)
+            order = np.argsort(prints, kind="stable")
+            same = np.zeros(len(at) + 1, bool)
+            same[1:-1] = prints[order][1:] == prints[order][:-1]
+            settled, witness = np.zeros(len(at), bool), np.zeros(len(at), bool)
+            settled[order], witness[order] = same[1:] | same[:-1], ~same[:-1]
+            known, sent = at[settled], at[witness]
+            doc = np.searchsorted(w.bounds, known, side="right") - 1
+            start, n = consecutive(known, doc)
+            parts.append([doc[start] + w.first, np.zeros(len(n), np.int64), known[start] - w.bounds[doc[start]], n, np.zeros(0, np.int64)])
+            start, n = consecutive(sent, subtree[witness])
+            doc = np.searchsorted(w.bounds, sent[start], side="right") - 1
+            parts.append([doc + w.first, subtree[witness][start], sent[start] - w.bounds[doc], n, prints[witness]])
+        doc, subtree, first, n, prints = (np.concatenate(x) for x in zip(*parts))
+        is_known = np.concatenate([np.full(len(x[0]), not len(x[4])) for x in parts])
+        ends = np.cumsum(np.where(is_known, 0, n))
+        # Rows by text; the fingerprints follow their rows.
+        order = np.argsort(doc, kind="stable")
+        sizes = np.where(is_known, 0, n)[order]
+        source = np.repeat((ends - np.where(is_known, 0, n))[order] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        prints = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(prints[source]))
+        subtree = pa.array(subtree[order], mask=is_known[order])
+        columns = [subtree, pa.array(first[order], pa.int32()), pa.array(n[order], pa.int32()), prints]
+        leaves = pa.StructArray.from_arrays(columns, LEAVES.names)
+        return pa.ListArray.from_arrays(pa.array(list_offsets(doc[order], len(texts)), pa.int32()), leaves)
 
     return compute.asNondeterministic()(text)
 
 
 def deep_leaves(rows: np.ndarray, firsts: np.ndarray, anchors: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
-    """``row, first`` of the suffixes that meet another one of their subtree at window depth."""
+    """``row, first, count`` of the suffixes that meet another one of their subtree at window depth."""
     order = np.lexsort((prints, anchors))
     same = np.zeros(len(order) + 1, bool)
     same[1:-1] = (prints[order][1:] == prints[order][:-1]) & (anchors[order][1:] == anchors[order][:-1])
     deep = order[same[1:] | same[:-1]]
-    return pa.record_batch([pa.array(rows[deep]), pa.array(firsts[deep], pa.int32())], ["row", "first"])
+    deep = deep[np.lexsort((firsts[deep], rows[deep]))]
+    start, n = consecutive(firsts[deep], rows[deep])
+    columns = [pa.array(rows[deep][start]), pa.array(firsts[deep][start], pa.int32()), pa.array(n, pa.int32())]
+    return pa.record_batch(columns, ["row", "first", "count"])
 
 
 def walk_subtrees(most_leaves: int):
-    """Task function over leaves sorted by anchor; holds whole subtrees, about ``most_leaves`` leaves at a time."""
+    """Task function over leaves sorted by subtree; holds whole subtrees, about ``most_leaves`` leaves at a time."""
 
     def walk(batches):
         held: list[tuple[np.ndarray, ...]] = []
@@ -131,7 +177,7 @@ def walk_subtrees(most_leaves: int):
             at = lists.offsets.to_numpy()
             size = np.diff(at).astype(np.int64)
             firsts = np.repeat(b["first"].to_numpy() - np.cumsum(size) + size, size) + np.arange(size.sum())
-            row, anchor = np.repeat(b["row"].to_numpy(), size), np.repeat(b["anchor"].to_numpy(), size)
+            row, anchor = np.repeat(b["row"].to_numpy(), size), np.repeat(b["subtree"].to_numpy(), size)
             held.append((row, firsts, anchor, lists.values.to_numpy()[at[0] : at[-1]]))
             if sum(len(x[0]) for x in held) >= most_leaves:
                 columns = [np.concatenate(x) for x in zip(*held)]
@@ -145,7 +191,7 @@ def walk_subtrees(most_leaves: int):
     return walk
 
 
-def without_windows(text: Column, firsts: Column, window: int) -> Column:
+def without_windows(text: Column, spans: Column, window: int) -> Column:
     """``KEPT``: word counts, and the words outside the given windows joined by single spaces."""
 
     @F.arrow_udf(KEPT)
@@ -155,10 +201,12 @@ def without_windows(text: Column, firsts: Column, window: int) -> Column:
             data = w.data.tobytes()
             for a, b in zip(w.bounds[:-1].tolist(), w.bounds[1:].tolist()):
                 keep = np.ones(b - a, bool)
-                if wanted[at].is_valid and len(first := wanted[at].values.to_numpy()):
+                if wanted[at].is_valid:
+                    spans = wanted[at].values
+                    first, count = spans.field("first").to_numpy(), spans.field("count").to_numpy()
                     cover = np.zeros(b - a + 1, np.int64)
                     np.add.at(cover, first, 1)
-                    np.add.at(cover, first + window, -1)
+                    np.add.at(cover, first + count - 1 + window, -1)
                     keep = np.cumsum(cover[:-1]) == 0
                 left = np.flatnonzero(keep) + a
                 n.append(b - a)
@@ -167,7 +215,7 @@ def without_windows(text: Column, firsts: Column, window: int) -> Column:
                 at += 1
         return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], KEPT.names)
 
-    return compute.asNondeterministic()(text, firsts)
+    return compute.asNondeterministic()(text, spans)
 
 
 def remove_repeats(
@@ -186,21 +234,19 @@ def remove_repeats(
     anchors = text.select(F.explode(anchor_column(F.col("text"), window, anchor_words)).alias("anchor"))
     repeated = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
     repeated = write_table(repeated, new_run_dir(spark, "anchors"))
-    bloom = BlockedBloom.of(repeated, "anchor")
-    leaves = text.select("row", F.explode(leaf_column(F.col("text"), bloom, window, anchor_words)).alias("x")).select("row", "x.*")
+    # An anchor leads to at most window - anchor_words + 1 suffixes from each place.
+    crowded = repeated.where(F.col("places") * (window - anchor_words + 1) > subtree_leaves)
+    filters = BlockedBloom.of(repeated, "anchor"), BlockedBloom.of(crowded, "anchor")
+    leaves = text.select("row", F.explode(leaf_column(F.col("text"), *filters, window, anchor_words)).alias("x")).select("row", "x.*")
     leaves = write_table(leaves, new_run_dir(spark, "leaves"))
 
-    # An anchor leads to at most window - anchor_words + 1 suffixes from each place.
-    crowded = repeated.where(F.col("places") * (window - anchor_words + 1) > subtree_leaves).select("anchor")
-    small = leaves.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-    repeats = small.mapInArrow(walk_subtrees(subtree_leaves), "row long, first int")
-    # Under a crowded anchor the prefix is the whole window: each such subtree is one node, and counting finds it.
-    wide = leaves.join(crowded, "anchor").select("row", "anchor", "first", F.posexplode("prints").alias("i", "print"))
-    nodes = wide.groupBy("anchor", "print").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    repeats = repeats.union(wide.join(nodes, ["anchor", "print"]).select("row", (F.col("first") + F.col("i")).alias("first")))
-    spans = repeats.distinct().groupBy("row").agg(F.collect_list("first").alias("firsts"))
-
-    kept = text.join(spans, "row", "left").select("doc_id", without_windows(F.col("text"), F.col("firsts"), window).alias("kept"))
+    dealt = leaves.where("subtree IS NOT NULL").select("row", "subtree", "first", "prints")
+    dealt = dealt.repartition("subtree").sortWithinPartitions("subtree")
+    repeats = dealt.mapInArrow(walk_subtrees(subtree_leaves), "row long, first int, count int")
+    repeats = repeats.union(leaves.where("subtree IS NULL").select("row", "first", "count"))
+    spans = repeats.distinct().groupBy("row").agg(F.collect_list(F.struct("first", "count")).alias("spans"))
+
+    kept = text.join(spans, "row", "left").select("doc_id", without_windows(F.col("text"), F.col("spans"), window).alias("kept"))
     return kept.select("doc_id", "kept.*")
 
 
