@@ -8,9 +8,10 @@ pair of similarity 0.8 shares no table with a probability of about 0.0001.
 
 Documents with equal sets are one node from the start.  In each table bucket,
 members are compared with one pivot; as only connectedness matters, a bucket
-whose members all joined the pivot's component is done.  In the others, members
-of the smaller components become pivots, more in each round, until every pair
-that could still join two components has been compared.  Links are confirmed on
+whose members all joined the pivot's component is done.  In the others, further
+members become pivots, more in each round: first some of the largest component,
+as most members left out are linked to one of these, then those of the smallest,
+until every pair that could still join two components has been compared.  Links are confirmed on
 the full sets of 64-bit shingle fingerprints.
 
 Texts without words, and null texts, have an empty set and are linked with
@@ -21,6 +22,8 @@ but is kept only if no row of it has an id.
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,6 +36,8 @@ from sparkseries.sources.workspace import new_run_dir, write_table
 
 SKETCHES = 12
 HASHES_PER_SKETCH = 2
+# Rounds of comparison with members of the largest component of a bucket.
+LARGEST_FIRST_TURNS = 3
 SKETCH = StructType(
     [StructField("n", LongType()), StructField("node", LongType()), StructField("sketches", ArrayType(LongType()))]
 )
@@ -162,7 +167,7 @@ def find_near_copies(
     pairs = keys.join(pivots, "key").where("node > a").select("a", F.col("node").alias("b")).distinct()
     links = write_table(confirm(pairs), new_run_dir(spark, "links"))
     compared, tried = keys.join(pivots, "key").where("node = a").select("key", "node"), 8
-    while True:
+    for turn in count():
         components = write_table(connected_components(links), new_run_dir(spark, "groups"))
         placed = keys.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         # Members that have met all others of their bucket need no further comparison.
@@ -172,14 +177,15 @@ def find_near_copies(
         if rest.isEmpty():
             break
         weight = rest.groupBy("key", "component").agg(F.count(F.lit(1)).alias("weight"))
-        smallest_first = Window.partitionBy("key").orderBy("weight", "component", "node")
-        chosen = rest.join(weight, ["key", "component"]).withColumn("place", F.row_number().over(smallest_first))
+        size_order = F.col("weight").desc() if turn < LARGEST_FIRST_TURNS else F.col("weight")
+        order = Window.partitionBy("key").orderBy(size_order, "component", "node")
+        chosen = rest.join(weight, ["key", "component"]).withColumn("place", F.row_number().over(order))
         chosen = write_table(chosen.where(F.col("place") <= tried).select("key", "node", "component"), new_run_dir(spark, "pivots"))
         others = rest.select("key", F.col("node").alias("other"), F.col("component").alias("other_component"))
         pairs = chosen.join(others, "key").where("component != other_component")
         pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
         links = write_table(links.union(confirm(pairs)), new_run_dir(spark, "links"))
-        compared, tried = compared.union(chosen.select("key", "node")), 4 * tried
+        compared, tried = compared.union(chosen.select("key", "node")), 2 * tried
 
     placed = nodes.join(components, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
