@@ -107,11 +107,11 @@ def mentions_in(texts: DataFrame) -> DataFrame:
 
     def describe(start: Column, end: Column, m: Column, gap: Column) -> Column:
         before = F.lower(F.substring(gap, -64, 64))
-        return F.struct(start.alias("start"), end.alias("end"), m.alias("token"), before.alias("before"))
+        return F.struct(start.alias("start"), end.alias("end"), m.alias("entity"), before.alias("before"))
 
     found = matches(F.col("text"), IDENTIFIER, lambda m: F.length(m) >= SHORTEST_IDENTIFIER, describe)
     rows = texts.where(F.col("text").rlike("[0-9@]")).select("row", F.explode(found).alias("x")).select("row", "x.*")
-    token = F.regexp_replace("token", r"[.:!?)\]]+$", "")
+    token = F.regexp_replace("entity", r"[.:!?)\]]+$", "")
     seed = F.lit(None).cast("int")
     for number, kind in reversed(list(enumerate(KINDS))):
         seed = F.when(token.rlike(f"^(?:{PATTERNS[kind]})$") & is_valid(kind, token), number).otherwise(seed)
