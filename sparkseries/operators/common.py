@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkseries.sources.workspace import new_run_dir, write_table
+
 # Rows above which a lookup side is joined by shuffle instead of broadcast.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 # Estimated bytes above which a lookup side is joined by shuffle instead of broadcast.
@@ -61,42 +63,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None, max_bytes: in
     return F.broadcast(df) if small else df
 
 
-def index_within(
-    df: DataFrame,
-    group_cols: list[str],
-    order_cols: list[str | Column],
-    name: str = "pos",
-    max_group_rows: int | None = None,
-) -> DataFrame:
+def index_within(df: DataFrame, group_cols: list[str], order_cols: list[str | Column], name: str = "pos") -> DataFrame:
     """Add ``name`` = 0, 1, 2, ... within each group, in ``order_cols`` order.
 
-    The largest group is counted first.  When every group holds at most
-    ``max_group_rows`` rows, a plain window numbers them, one task per group.
-    Otherwise a window would sort a whole large group in one task, so the
-    rows are range-partitioned on (group, order), numbered within each
-    partition, and shifted by the row counts of the earlier partitions of the
-    same group; the offsets table has one row per (partition, group) pair.
+    Rows are range-partitioned on (group, order), so a group of any size is
+    spread over tasks.  They are numbered within their partition and written
+    once; the row counts of a group's earlier partitions are then taken from
+    the written rows, so both always describe the same partitions.
     """
     order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    limit = SLICE_ROWS if max_group_rows is None else max_group_rows
-    if group_cols:
-        biggest = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    else:
-        biggest = df.limit(limit + 1).count()
-    if biggest is None or biggest <= limit:
-        w = Window.partitionBy(*group_cols).orderBy(*order_exprs) if group_cols else Window.orderBy(*order_exprs)
-        return df.withColumn(name, (F.row_number().over(w) - 1).cast("bigint"))
-    return _index_by_ranges(df, group_cols, order_exprs, name)
-
-
-def _index_by_ranges(df: DataFrame, group_cols: list[str], order_exprs: list[Column], name: str) -> DataFrame:
-    ranged = df.repartitionByRange(*[F.col(c) for c in group_cols], *order_exprs).withColumn(
-        "_part", F.spark_partition_id()
-    )
+    ranged = df.repartitionByRange(*[F.col(c) for c in group_cols], *order_exprs)
+    ranged = ranged.withColumn("_part", F.spark_partition_id())
     local_w = Window.partitionBy("_part", *group_cols).orderBy(*order_exprs)
     local = ranged.withColumn("_local", F.row_number().over(local_w) - 1)
-    renamed = [F.col(g).alias(f"_g{i}") for i, g in enumerate(group_cols)]
+    local = write_table(local, new_run_dir(df.sparkSession, "numbered"))
     gkeys = [f"_g{i}" for i in range(len(group_cols))]
+    renamed = [F.col(g).alias(k) for g, k in zip(group_cols, gkeys)]
     counts = local.groupBy(F.col("_part").alias("_p"), *renamed).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*gkeys).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")

@@ -42,3 +42,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``file``, ``folder``, or None where nothing is, on any file system that Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(place):
+        return None
+    return "folder" if files.getFileStatus(place).isDirectory() else "file"

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from sparkseries.functions.checks import valid_name
 from sparkseries.operators.validate import validate_points
 from sparkseries.plans.changes import save_batch
-from sparkseries.sources.tables import POINT_BATCH
-from sparkseries.sources.workspace import new_run_dir
+from sparkseries.sources.tables import POINT_BATCH, table_path
+from sparkseries.sources.workspace import new_run_dir, path_kind
 
 
 def _land(landing: str, quarantine: str):
@@ -56,8 +56,18 @@ def start_ingest_stream(stream: DataFrame, run: str, available_now: bool = True)
     return writer.start()
 
 
+def incoming_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The store's ``point_batch`` as a stream, whether it is one file or a folder of files."""
+    path = table_path(root, "point_batch")
+    if path_kind(spark, path) == "folder":
+        return batch_stream(spark, path)
+    return batch_stream(spark, root, "point_batch.parquet")
+
+
 def landed_rows(spark: SparkSession, run: str) -> DataFrame:
-    """Accepted rows landed so far, across all micro-batches."""
+    """Accepted rows landed so far, across all micro-batches; none if the stream was empty."""
+    if path_kind(spark, f"{run}/landing") is None:
+        return spark.createDataFrame([], POINT_BATCH)
     return spark.read.schema(POINT_BATCH + ", batch_id bigint").parquet(f"{run}/landing").drop("batch_id")
 
 
@@ -70,7 +80,7 @@ def stream_ingest_points(spark: SparkSession, root: str, run: str | None = None)
     stored points equal those of a batch ingest of the same rows.
     """
     run = run or new_run_dir(spark, "stream-ingest")
-    query = start_ingest_stream(batch_stream(spark, root, "point_batch.parquet"), run)
+    query = start_ingest_stream(incoming_stream(spark, root), run)
     query.awaitTermination()
     return save_batch(spark, root, landed_rows(spark, run), f"{run}/store")
 
@@ -124,8 +134,12 @@ def latest_rows(spark: SparkSession, path: str, key: str) -> DataFrame:
 def stream_series_summary(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """First time, last time, distinct count and last receive time per valid fid, maintained by streams."""
     run = run or new_run_dir(spark, "stream-summary")
-    for q in start_summary_streams(batch_stream(spark, root, "point_batch.parquet"), run):
+    for q in start_summary_streams(incoming_stream(spark, root), run):
         q.awaitTermination()
+    if path_kind(spark, f"{run}/times") is None:  # the stream had no rows
+        return spark.createDataFrame(
+            [], "fid string, first_ms bigint, last_ms bigint, nb_points bigint, last_recv timestamp_ntz"
+        )
     times = latest_rows(spark, f"{run}/times", "fid")
     recv = latest_rows(spark, f"{run}/recv", "fid")
     return times.join(recv, "fid").select("fid", "first_ms", "last_ms", "nb_points", "last_recv")

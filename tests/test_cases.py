@@ -2,13 +2,17 @@
 
 import hashlib
 import json
+import os
 
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from sparkseries.functions.checks import valid_name
+from sparkseries.functions.numbers import integral_long
 from sparkseries.operators import datasets as ds
 from sparkseries.operators import documents as docs
+from sparkseries.operators import jsonio
 from sparkseries.operators import metadata as md
 from sparkseries.operators import points as pt
 from sparkseries.operators import series as sr
@@ -16,6 +20,7 @@ from sparkseries.operators import validate as val
 from sparkseries.operators.common import InvalidArgumentError, NotFoundError, index_within, merge_points
 from sparkseries.operators.generate import ts_generate
 from sparkseries.operators.jsonio import ts_import_json
+from sparkseries.streaming import ingest
 
 T = 1_000_000_000_000
 POINTS = "tsuid string, ts_ms bigint, value double"
@@ -356,18 +361,50 @@ def test_import_json_edge_cases(spark):
     assert {r.req_id for r in bad.collect()} >= {3}
 
 
-def test_index_within_matches_window(spark):
-    from pyspark.sql import Window
-
-    df = spark.range(0, 5000).select(
-        (F.col("id") % 7).cast("string").alias("g"), F.sha2(F.col("id").cast("string"), 256).alias("k")
+def test_index_within_numbers_every_row_once(spark):
+    df = spark.range(0, 300_000, 1, 16).select(
+        (F.col("id") % 3 == 0).cast("string").alias("g"),
+        F.sha2(F.col("id").cast("string"), 256).alias("k"),
+        F.repeat(F.lit("x"), 50).alias("payload"),
     )
-    want = df.withColumn("pos", (F.row_number().over(Window.partitionBy("g").orderBy("k")) - 1).cast("bigint"))
-    for limit in (10, 1_000_000):
-        got = index_within(df, ["g"], ["k"], "pos", max_group_rows=limit).select("g", "k", "pos")
-        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-        flat = index_within(df, [], ["k"], "pos", max_group_rows=limit)
-        assert sorted(r.pos for r in flat.collect()) == list(range(5000))
+    flat = index_within(df, [], ["k"]).orderBy("k").select("pos", F.length("payload").alias("n")).toPandas()
+    assert flat["pos"].tolist() == list(range(300_000)) and (flat["n"] == 50).all()
+    for _, group in index_within(df, ["g"], ["k"]).orderBy("k").select("g", "pos").toPandas().groupby("g"):
+        assert group["pos"].tolist() == list(range(len(group)))
+
+
+def test_only_the_first_element_of_a_response_counts(spark):
+    rows = [
+        (1, "t", '[{"dps":{"10":1.5}}, "x"]'),
+        (2, "t", '[{"dps":{"10":1.5}}] junk'),
+        (3, "t", '[{"dps":{"10":"1d","20":2}}]'),
+    ]
+    points, unparsable = jsonio.ts_import_json(spark.createDataFrame(rows, "req_id long, tsuid string, body string"))
+    assert sorted((r.req_id, r.ts_ms, r.value) for r in points.collect()) == [(1, 10, 1.5), (3, 20, 2.0)]
+    assert [r.req_id for r in unparsable.collect()] == [2]
+
+
+def test_integral_long_keeps_every_digit(spark):
+    df = spark.createDataFrame([("9007199254740993.0",), ("1e1",), ("1.5",), ("9223372036854775808.0",)], "v string")
+    assert [r.x for r in df.select(integral_long("v").alias("x")).collect()] == [9007199254740993, 10, None, None]
+
+
+@pytest.mark.parametrize("layout", ["file", "folder", "empty"])
+def test_streams_read_any_layout_of_the_incoming_batch(spark, data_root, tmp_path, layout):
+    source = f"{data_root}/sf0.001"
+    for name in os.listdir(source):
+        if name != "point_batch.parquet" or layout == "file":
+            os.symlink(f"{source}/{name}", tmp_path / name)
+    rows = spark.read.parquet(f"{source}/point_batch.parquet")
+    if layout != "file":
+        (tmp_path / "point_batch.parquet").mkdir()
+    if layout == "folder":
+        rows.repartition(3).write.mode("append").parquet(str(tmp_path / "point_batch.parquet"))
+    got = {r.fid: r.nb_points for r in ingest.stream_series_summary(spark, str(tmp_path)).collect()}
+    valid = rows.where(valid_name("fid") & (F.col("ts_ms") >= 0) & F.col("value").isNotNull())
+    want = {r.fid: r.n for r in valid.groupBy("fid").agg(F.countDistinct("ts_ms").alias("n")).collect()}
+    assert got == ({} if layout == "empty" else want)
+    assert ingest.stream_ingest_points(spark, str(tmp_path)).count() > 0
 
 
 def test_search_ids_strict(spark):
