@@ -2,12 +2,10 @@
 
 Two forms are supported.  A column function takes and returns a DataFrame of
 points and runs as ordinary Spark expressions.  A pandas function receives
-one slice of one series at a time, a (tsuid, time slice) group with its
-points sorted by time, and returns rows of a declared schema.  Slices are
-consecutive time ranges sized by row count, which bounds the memory each
-call needs even for a very large series;
-functions that need a whole series at once should combine per-slice outputs
-with a Spark aggregation afterwards, as ``slice_stats`` does.
+points of one series, sorted by time, and returns rows of a declared schema.
+The caller chooses what it sees: the whole series, which has to fit in a
+task's memory, or slices of a given number of rows, whose outputs a Spark
+aggregation combines afterwards, as for ``slice_stats``.
 """
 
 from __future__ import annotations
@@ -19,13 +17,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkseries.operators.common import SLICE_ROWS, broadcast_if_small, time_slices
+from sparkseries.operators.common import time_slices
 
 
 def dataset_points(points: DataFrame, members: DataFrame, dataset: str) -> DataFrame:
     """Points of the distinct member series of ``dataset``."""
     ids = members.where(F.col("dataset") == F.lit(dataset)).select("tsuid").distinct()
-    return points.join(broadcast_if_small(ids), "tsuid", "left_semi")
+    return points.join(ids, "tsuid", "left_semi")
 
 
 def op_apply_columns(points: DataFrame, fn: Callable[..., DataFrame], **params) -> DataFrame:
@@ -37,10 +35,11 @@ def op_apply_pandas(
     points: DataFrame,
     fn: Callable[[pd.DataFrame], pd.DataFrame],
     schema: str,
-    slice_rows: int = SLICE_ROWS,
+    slice_rows: int | None,
 ) -> DataFrame:
-    """Apply ``fn`` to each (tsuid, slice) group of the points, sorted by time.
+    """Apply ``fn`` to each series, or to each slice of about ``slice_rows`` points, sorted by time.
 
+    Without ``slice_rows`` a series is always given whole, whatever its length.
     The group's frame has columns tsuid, ts_ms, value and slice.
     """
 
@@ -49,7 +48,8 @@ def op_apply_pandas(
         order = np.lexsort((pdf["value"].to_numpy(), pdf["ts_ms"].to_numpy()))
         return fn(pdf.take(order).reset_index(drop=True))
 
-    sliced = time_slices(points.select("tsuid", "ts_ms", "value"), slice_rows)
+    sliced = points.select("tsuid", "ts_ms", "value")
+    sliced = sliced.withColumn("slice", F.lit(0).cast("bigint")) if slice_rows is None else time_slices(sliced, slice_rows)
     # Python work per group outweighs the group's bytes, so adaptive execution
     # would merge these shuffle partitions into a few tasks.  A repartition with
     # an explicit count keeps the groups spread; the grouping reuses it.

@@ -1,4 +1,4 @@
-"""Helpers shared by the operators: checked broadcasts, skew-safe ordering, point reductions."""
+"""Helpers shared by the operators: skew-safe ordering, point reductions."""
 
 from __future__ import annotations
 
@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from sparkseries.sources.workspace import new_run_dir, write_table
 
-# Rows above which a lookup side is joined by shuffle instead of broadcast.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-# Estimated bytes above which a lookup side is joined by shuffle instead of broadcast.
-DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 # Sequence value given to stored points so that any incoming row outranks them.
 STORED_SEQ = -(2**63)
 # Target rows per slice for jobs that must order the rows of one series or group.
 SLICE_ROWS = 1_000_000
+# Evenly spaced ranks of a series at which its slices can be cut.
+SLICE_RANKS = 1_000
 
 
 class NotFoundError(LookupError):
@@ -40,29 +38,6 @@ def explode_each(df: DataFrame, keep: list, arr: Column | str, *names: str, with
     return out.where(F.col(names[0]).isNotNull())
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows of at most ``max_bytes``.
-
-    One probe over at most ``max_rows + 1`` rows counts them and sums the
-    length of each row's JSON text, a close upper estimate of the bytes the
-    broadcast table holds, so the check stays cheap on a large side and a
-    side of few but wide rows (long tag maps) is not broadcast either.  A
-    larger side is returned unchanged and joined by shuffle; adaptive
-    execution then splits skewed partitions of the other side.  The limits
-    come from ``sparkseries.broadcast.maxRows`` and
-    ``sparkseries.broadcast.maxBytes`` when not given.
-    """
-    conf = df.sparkSession.conf
-    if max_rows is None:
-        max_rows = int(conf.get("sparkseries.broadcast.maxRows", None) or DEFAULT_BROADCAST_ROWS)
-    if max_bytes is None:
-        max_bytes = int(conf.get("sparkseries.broadcast.maxBytes", None) or DEFAULT_BROADCAST_BYTES)
-    row_bytes = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
-    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b")).first()
-    small = probe["n"] <= max_rows and (probe["b"] or 0) <= max_bytes
-    return F.broadcast(df) if small else df
-
-
 def index_within(df: DataFrame, group_cols: list[str], order_cols: list[str | Column], name: str = "pos") -> DataFrame:
     """Add ``name`` = 0, 1, 2, ... within each group, in ``order_cols`` order.
 
@@ -90,25 +65,25 @@ def index_within(df: DataFrame, group_cols: list[str], order_cols: list[str | Co
 
 
 def time_slices(points: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Add ``slice``: consecutive time ranges of a series sized to hold about ``slice_rows`` points.
+    """Add ``slice``: consecutive time ranges of a series that hold about ``slice_rows`` points each.
 
-    Each series gets its own width, ``span * slice_rows / count``, so a
-    series with most of the rows is cut into many slices while a small one
-    stays whole.  The per-series statistics are one row per series; adaptive
-    execution broadcasts them when they are small and otherwise joins by
-    shuffle, splitting the skewed partitions of the points side.
+    Series with more points are cut at quantiles of their times, so bursts and
+    far outliers do not fill a slice.  All points of one time share a slice.
+    Quantiles are approximate and may differ between runs; they are written
+    once, so every use of the result sees the same slices.  A series has at
+    most ``SLICE_RANKS`` slices; beyond that they grow with it.
     """
-    stats = points.groupBy("tsuid").agg(
-        F.min("ts_ms").alias("_lo"), F.max("ts_ms").alias("_hi"), F.count(F.lit(1)).alias("_n")
-    )
-    width = F.greatest(
-        F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(slice_rows) / F.col("_n"))
-    ).cast("bigint")
-    stats = stats.select("tsuid", "_lo", width.alias("_w"))
-    joined = points.join(stats, "tsuid")
-    return joined.withColumn("slice", F.floor((F.col("ts_ms") - F.col("_lo")) / F.col("_w")).cast("bigint")).drop(
-        "_lo", "_w"
+    counts = points.groupBy("tsuid").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > slice_rows)
+    ranks = [i / SLICE_RANKS for i in range(1, SLICE_RANKS)]
+    times = points.join(counts, "tsuid").groupBy("tsuid").agg(
+        F.first("_n").alias("_n"), F.percentile_approx("ts_ms", ranks, 10 * SLICE_RANKS).alias("_t")
     )
+    step = F.greatest(F.lit(1), F.floor(F.lit(SLICE_RANKS * slice_rows) / F.col("_n"))).cast("int")
+    cuts = times.select("tsuid", F.array_distinct(F.filter("_t", lambda t, i: (i + 1) % step == 0)).alias("_cuts"))
+    cuts = write_table(cuts, new_run_dir(points.sparkSession, "slice-cuts"))
+    passed = F.size(F.filter("_cuts", lambda t: t < F.col("ts_ms")))
+    place = F.when(F.col("_cuts").isNull(), 0).otherwise(passed).cast("bigint")
+    return points.join(cuts, "tsuid", "left").withColumn("slice", place).drop("_cuts")
 
 
 def distinct_points(points: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from sparkseries.functions.timeconv import DAY_MS, utc_year
 from sparkseries.operators.common import (
     SLICE_ROWS,
     InvalidArgumentError,
-    broadcast_if_small,
     count_distinct_times,
     distinct_points,
     time_slices,
@@ -47,10 +46,10 @@ def ts_fetch_range(points: DataFrame, ids: DataFrame, sd: int, ed: int | None =
     """Distinct points of the series in ``ids`` with ``sd <= ts_ms <= ed``.
 
     A missing ``ed`` means no upper bound.  The time bounds are pushed to the
-    Parquet scan; the id set is broadcast when small.
+    Parquet scan.
     """
     check_range(sd, ed)
-    wanted = broadcast_if_small(ids.select("tsuid").distinct())
+    wanted = ids.select("tsuid").distinct()
     return distinct_points(points.where(time_filter(sd, ed)).join(wanted, "tsuid", "left_semi"))
 
 
@@ -85,9 +84,8 @@ def ts_fetch_default(
         (F.col("ed") if ed is None else F.lit(ed).cast("bigint")).alias("ed"),
     ).where(F.col("sd").isNotNull() & F.col("ed").isNotNull())
     bounds = bounds.join(series.select("tsuid"), "tsuid", "left_semi")
-    b = broadcast_if_small(bounds)
     # Given bounds also reach the Parquet scan as pushed filters.
-    joined = points.where(time_filter(sd, ed)).join(b, "tsuid").where(F.col("ts_ms").between(F.col("sd"), F.col("ed")))
+    joined = points.where(time_filter(sd, ed)).join(bounds, "tsuid").where(F.col("ts_ms").between(F.col("sd"), F.col("ed")))
     return distinct_points(joined)
 
 
@@ -212,7 +210,7 @@ def approx_value_quantiles(
     holds most rows is still reduced map-side.  ``nb_points`` is exact.
     """
     pts = distinct_points(points).where(~F.isnan("value"))
-    metrics = broadcast_if_small(series.select("tsuid", "metric"))
+    metrics = series.select("tsuid", "metric")
     joined = pts.join(metrics, "tsuid")
     q = F.percentile_approx("value", [0.5, 0.95], accuracy)
     return joined.groupBy("metric").agg(q.alias("q"), F.count(F.lit(1)).alias("nb_points")).select(
@@ -233,7 +231,6 @@ def ts_concat(points: DataFrame, batch: DataFrame, series: DataFrame) -> DataFra
         .distinct()
         .join(parents, "parent_fid")
     )
-    pairs = broadcast_if_small(pairs)
     left = points.select("tsuid", "ts_ms", "value").join(pairs, F.col("tsuid") == F.col("parent_tsuid")).select(
         F.col("parent_tsuid").alias("tsuid"),
         F.col("parent_fid").alias("fid"),
@@ -257,15 +254,15 @@ def ts_concat(points: DataFrame, batch: DataFrame, series: DataFrame) -> DataFra
 def ts_write(points: DataFrame, path: str, bucket_ms: int = DAY_MS) -> DataFrame:
     """Write all rows into ``path`` partitioned by ``bucket = floor(ts_ms / bucket_ms)``.
 
-    Rows are range-partitioned on (bucket, tsuid) and sorted by time inside
-    each file, so a bucket is written by a few tasks and its files carry tight
-    tsuid and time statistics.  Returns first time, last time and row count
+    Rows are range-partitioned on (bucket, tsuid, time) and sorted inside each
+    file, so a bucket is written by a few tasks, a busy series is split among
+    them, and files carry tight tsuid and time statistics.  Returns first time, last time and row count
     per series, read back from the written files; raises if fewer rows were
     read back than sent.
     """
     rows = _bucketed(points.select("tsuid", "ts_ms", "value"), bucket_ms)
     sent = Observation("sent")
-    laid_out = rows.repartitionByRange("bucket", "tsuid").sortWithinPartitions("bucket", "tsuid", "ts_ms")
+    laid_out = rows.repartitionByRange("bucket", "tsuid", "ts_ms").sortWithinPartitions("bucket", "tsuid", "ts_ms")
     laid_out.observe(sent, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").partitionBy("bucket").parquet(path)
     back = points.sparkSession.read.parquet(path)
     n_sent = sent.get["n"]

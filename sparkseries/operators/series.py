@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkseries.functions.checks import valid_name
 from sparkseries.functions.timeconv import epoch_ms, utc_import_tags
-from sparkseries.operators.common import NotFoundError, broadcast_if_small, distinct_points
+from sparkseries.operators.common import NotFoundError, distinct_points
 
 
 def ts_list(series: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def ts_lookup_metric(series: DataFrame, metric: str) -> DataFrame:
 
 def ts_extract_metric(points: DataFrame, series: DataFrame, metric: str) -> DataFrame:
     """Distinct stored points of every series with the given metric."""
-    ids = broadcast_if_small(ts_lookup_metric(series, metric).select("tsuid"))
+    ids = ts_lookup_metric(series, metric).select("tsuid")
     return distinct_points(points.join(ids, "tsuid", "left_semi"))
 
 
@@ -34,7 +34,7 @@ def ts_search_ids(series: DataFrame, keys: DataFrame, criterion: str = "fid", st
     """
     if criterion not in ("fid", "tsuid"):
         raise ValueError("criterion must be 'fid' or 'tsuid'")
-    wanted = broadcast_if_small(keys.select(F.col("key").alias(criterion)).distinct())
+    wanted = keys.select(F.col("key").alias(criterion)).distinct()
     found = series.join(wanted, criterion, "left_semi").select("tsuid", "fid")
     if strict and found.isEmpty():
         raise NotFoundError("none of the keys names a registered series")

@@ -17,7 +17,7 @@ from sparkseries.operators import metadata as md
 from sparkseries.operators import points as pt
 from sparkseries.operators import results as res
 from sparkseries.operators import series as sr
-from sparkseries.operators.common import SLICE_ROWS, broadcast_if_small, count_distinct_times, merge_points
+from sparkseries.operators.common import SLICE_ROWS, count_distinct_times, merge_points
 from sparkseries.operators.generate import ts_generate
 from sparkseries.operators.jsonio import check_export, export_lines, point_lines, ts_import_json
 from sparkseries.operators.validate import validate_points
@@ -41,7 +41,7 @@ def register_batch_names(spark: SparkSession, root: str) -> DataFrame:
 def batch_points_of_registered(batch: DataFrame, series: DataFrame) -> DataFrame:
     """Valid incoming points of registered series, mapped to their tsuid."""
     rows = batch.where((F.col("ts_ms") >= 0) & F.col("value").isNotNull())
-    ids = broadcast_if_small(series.select("fid", "tsuid"))
+    ids = series.select("fid", "tsuid")
     return rows.join(ids, "fid").select("tsuid", "ts_ms", "value", "seq")
 
 
@@ -86,7 +86,7 @@ def delete_series(spark: SparkSession, root: str, ids: DataFrame | None = None,
     ids = ids.select("tsuid").distinct()
     refused = ids.join(members.select("tsuid"), "tsuid", "left_semi").withColumn("reason", F.lit("conflict"))
     # Three tables are filtered by the deleted ids: decide them once.
-    gone = broadcast_if_small(write_table(ids.join(members.select("tsuid"), "tsuid", "left_anti"), f"{run}/deleted"))
+    gone = write_table(ids.join(members.select("tsuid"), "tsuid", "left_anti"), f"{run}/deleted")
     write_table(refused, f"{run}/rejected")
     new_series = write_table(series.join(gone, "tsuid", "left_anti"), f"{run}/series")
     new_points = write_table(_t(spark, root, "points").join(gone, "tsuid", "left_anti"), f"{run}/points")
@@ -169,7 +169,7 @@ def apply_metadata_edits(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_summaries(metadata: DataFrame, points: DataFrame, ids: DataFrame) -> DataFrame:
     """Metadata with start, end and count recomputed for the series in ``ids``."""
-    touched = points.join(broadcast_if_small(ids.select("tsuid").distinct()), "tsuid", "left_semi")
+    touched = points.join(ids.select("tsuid").distinct(), "tsuid", "left_semi")
     return md.md_upsert(metadata, pt.ts_summary(touched))
 
 
@@ -197,7 +197,7 @@ def save_batch(spark: SparkSession, root: str, batch: DataFrame, run: str) -> Da
     fresh = accepted.join(series.select("fid"), "fid", "left_anti")
     created = sr.new_series_from_batch(fresh)
     series_after = write_table(series.unionByName(created), f"{run}/series")
-    ids = broadcast_if_small(series_after.select("fid", "tsuid"))
+    ids = series_after.select("fid", "tsuid")
     incoming = accepted.join(ids, "fid").select("tsuid", "ts_ms", "value", "seq")
     points_after = write_table(merge_points(_t(spark, root, "points"), incoming), f"{run}/points")
     summarized = upsert_summaries(_t(spark, root, "metadata"), points_after, incoming)
@@ -277,7 +277,7 @@ def delete_datasets_deep(spark: SparkSession, root: str, names: DataFrame | None
     ds_after = write_table(ds_after, f"{run}/datasets")
     mem_after = write_table(mem_after, f"{run}/members")
     former = members.join(names.select(F.col("name").alias("dataset")).distinct(), "dataset", "left_semi").select("tsuid")
-    erased = broadcast_if_small(former.distinct().join(mem_after.select("tsuid"), "tsuid", "left_anti"))
+    erased = former.distinct().join(mem_after.select("tsuid"), "tsuid", "left_anti")
     series = write_table(_t(spark, root, "series").join(erased, "tsuid", "left_anti"), f"{run}/series")
     points = write_table(_t(spark, root, "points").join(erased, "tsuid", "left_anti"), f"{run}/points")
     metadata = write_table(_t(spark, root, "metadata").join(erased, "tsuid", "left_anti"), f"{run}/metadata")
@@ -356,7 +356,7 @@ def dataset_slope_results(
     if dataset is None:
         dataset = largest_dataset(members)
     ids = members.where(F.col("dataset") == F.lit(dataset)).select("tsuid").distinct()
-    pts = _t(spark, root, "points").join(broadcast_if_small(ids), "tsuid", "left_semi")
+    pts = _t(spark, root, "points").join(ids, "tsuid", "left_semi")
     slopes = write_table(pt.ts_slope(pts, slice_rows), f"{run}/slopes")
     arrays = pt.ts_to_arrays(slopes.withColumnRenamed("slope", "value"), slice_rows)
     outputs = arrays.select(

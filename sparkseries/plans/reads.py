@@ -18,7 +18,6 @@ from sparkseries.operators import series as sr
 from sparkseries.operators import validate as val
 from sparkseries.operators.common import (
     InvalidArgumentError,
-    broadcast_if_small,
     count_distinct_times,
     distinct_points,
 )
@@ -305,7 +304,7 @@ def dataset_fetch_stored_bounds(spark: SparkSession, root: str) -> DataFrame:
     pts = pt.ts_fetch_default(
         _t(spark, root, "points"), _t(spark, root, "metadata"), pairs.select("tsuid").distinct()
     )
-    return pts.join(broadcast_if_small(pairs), "tsuid").select("dataset", "tsuid", "fid", "ts_ms", "value")
+    return pts.join(pairs, "tsuid").select("dataset", "tsuid", "fid", "ts_ms", "value")
 
 
 def dataset_yearly_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -349,7 +348,7 @@ def late_point_report(spark: SparkSession, root: str, max_delay_ms: int = 3_600_
     rows = ok.select("fid", "ts_ms", "seq", (epoch_ms(batch, "recv_ts") - F.col("ts_ms")).alias("delay_ms"))
     starts = _t(spark, root, "points").groupBy("tsuid").agg(F.min("ts_ms").alias("start_ms"))
     reg = series.select("fid", "tsuid").join(starts, "tsuid", "left")
-    joined = rows.join(broadcast_if_small(reg), "fid")
+    joined = rows.join(reg, "fid")
     before = F.coalesce(F.col("ts_ms") < F.col("start_ms"), F.lit(False))
     return joined.where((F.col("delay_ms") > max_delay_ms) | before).select(
         "fid", "ts_ms", "seq", "delay_ms", before.alias("before_start")

@@ -455,15 +455,36 @@ def test_table_delete_reports_missing_names(spark):
     assert [(r.table_name, r.reason) for r in missing.collect()] == [("nope", "not_found")]
 
 
-def test_broadcast_only_within_row_and_byte_bounds(spark):
-    from sparkseries.operators.common import broadcast_if_small
+def uneven_series(spark):
+    """Made-up points: one far outlier before a dense run, and a series of bursts."""
+    late = spark.range(20_001).selectExpr("'late' AS tsuid", "if(id = 0, 0, 1000000000000 + id) AS ts_ms", "CAST(id AS double) AS value")
+    bursts = spark.range(20_000).selectExpr(
+        "'bursts' AS tsuid", "(id div 5000) * 10000000000 + id % 5000 AS ts_ms", "CAST(id AS double) AS value"
+    )
+    few = spark.range(10).selectExpr("'few' AS tsuid", "id AS ts_ms", "CAST(id AS double) AS value")
+    return late.union(bursts).union(few)
+
 
-    # Made-up lookup rows with a wide tag map.
-    wide = spark.createDataFrame(
-        [(f"id{i}", {f"k{j}": "v" * 20 for j in range(10)}) for i in range(50)], "tsuid string, tags map<string,string>"
+def test_slices_hold_few_rows_whatever_the_times(spark):
+    from sparkseries.operators.common import time_slices
+
+    slices = time_slices(uneven_series(spark), 1000).groupBy("tsuid", "slice").agg(
+        F.count("*").alias("n"), F.min("ts_ms").alias("lo"), F.max("ts_ms").alias("hi")
     )
-    assert broadcast_if_small(wide) is not wide
-    assert broadcast_if_small(wide, max_rows=49) is wide
-    assert broadcast_if_small(wide, max_bytes=1_000) is wide
-    empty = wide.where(F.lit(False))
-    assert broadcast_if_small(empty, max_bytes=0) is not empty
+    rows = slices.orderBy("tsuid", "slice").collect()
+    assert sum(r.n for r in rows) == 40_011
+    assert max(r.n for r in rows) <= 2000
+    assert [r.n for r in rows if r.tsuid == "few"] == [10]
+    assert all(a.hi < b.lo for a, b in zip(rows, rows[1:]) if a.tsuid == b.tsuid)
+
+
+def test_user_function_sees_whole_series_unless_sliced(spark):
+    from sparkseries.operators.apply import op_apply_pandas
+
+    def size(pdf):
+        return pdf.head(1)[["tsuid"]].assign(n=len(pdf))
+
+    whole = op_apply_pandas(uneven_series(spark), size, "tsuid string, n long", None)
+    assert {r.tsuid: r.n for r in whole.collect()} == {"late": 20_001, "bursts": 20_000, "few": 10}
+    sliced = op_apply_pandas(uneven_series(spark), size, "tsuid string, n long", 1000).collect()
+    assert sum(r.n for r in sliced) == 40_011 and max(r.n for r in sliced) <= 2000

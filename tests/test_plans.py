@@ -59,14 +59,14 @@ def test_no_python_evaluation(spark, root, job):
 
 
 def test_user_functions_run_in_arrow_batches(spark, root):
-    plan = plan_text(op_apply_pandas(read_table(spark, root, "points"), slice_stats, SLICE_SCHEMA))
+    plan = plan_text(op_apply_pandas(read_table(spark, root, "points"), slice_stats, SLICE_SCHEMA, None))
     assert "FlatMapGroupsInPandas" in plan and "BatchEvalPython" not in plan
 
 
 def test_document_framing_shuffles_only_to_choose_documents(spark, root):
     from sparkseries.operators import documents as docs
 
-    accepted = docs.accepted_documents(read_table(spark, root, "table_docs", spread=False))
+    accepted = docs.accepted_documents(read_table(spark, root, "table_docs"))
     for df in [docs.frame_documents(accepted), docs.extract_documents(accepted, "flight_id")[0]]:
         plan = plan_text(df)
         # One exchange on the table name chooses the documents; framing adds none.
