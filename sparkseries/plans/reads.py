@@ -23,6 +23,7 @@ from sparkseries.operators.common import (
 )
 from sparkseries.operators.jsonio import ts_import_json
 from sparkseries.sources.tables import read_table
+from sparkseries.sources.workspace import new_run_dir, write_table
 
 # July 2023, UTC, closed.
 JULY_2023 = (1688169600000, 1690847999999)
@@ -96,8 +97,12 @@ def unregister_metric(spark: SparkSession, root: str, metric: str = "ROLL") -> D
 
 
 def attach_tags(spark: SparkSession, root: str) -> DataFrame:
-    """Metric and tags of the series of every stored point, long form."""
-    rows, _ = sr.ts_attach_tags(_t(spark, root, "points"), _t(spark, root, "series"))
+    """Metric and tags of the series of every stored point, long form.
+
+    Ids of points without a registered series are reported in the run folder.
+    """
+    rows, missing = sr.ts_attach_tags(_t(spark, root, "points"), _t(spark, root, "series"))
+    write_table(missing, f"{new_run_dir(spark, 'attach-tags')}/not_found")
     return rows
 
 
