@@ -6,13 +6,14 @@ MinHash sketches.  Instead of computing new hashes for every table, each table's
 key combines two of the sketches: 24 hash values give 66 tables of four, and a
 pair of similarity 0.8 shares no table with a probability of about 0.0001.
 
-Documents with equal sets are one node from the start.  In each table bucket,
-members are compared with one pivot; as only connectedness matters, a bucket
-whose members all joined the pivot's component is done.  In the others, further
-members become pivots, more in each round: first some of the largest component,
-as most members left out are linked to one of these, then those of the smallest,
-until every pair that could still join two components has been compared.  Links are confirmed on
-the full sets of 64-bit shingle fingerprints.
+Documents with equal sets are one node from the start.  The central member of each
+table bucket is its pivot, and all nodes that met the same pivot form a group, so
+any two candidates share a group.  Groups are cut into blocks of bounded size.  A
+task compares the full sets of a block at once, as one matrix product, and returns
+no more links than join its components.  Every block holds the pivot, which joins
+most copies of a text.  Where a group of several blocks still has more than one
+component, its members outside the largest one are compared with all others, again
+in blocks.  Links are confirmed on the full sets of 64-bit shingle fingerprints.
 
 Texts without words, and null texts, have an empty set and are linked with
 nothing; texts shorter than a shingle are one shingle.  Each row is judged by its
@@ -22,11 +23,12 @@ but is kept only if no row of it has an id.
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
@@ -36,8 +38,10 @@ from sparkseries.sources.workspace import new_run_dir, write_table
 
 SKETCHES = 12
 HASHES_PER_SKETCH = 2
-# Rounds of comparison with members of the largest component of a bucket.
-LARGEST_FIRST_TURNS = 3
+# Bounds of the sets that one task compares at once.
+BLOCK_NODES = 1024
+BLOCK_SHINGLES = 2_000_000
+MATRIX_CELLS = 4 << 20
 SKETCH = StructType(
     [StructField("n", LongType()), StructField("node", LongType()), StructField("sketches", ArrayType(LongType()))]
 )
@@ -96,15 +100,132 @@ def shingle_set(text: Column, size: int) -> Column:
     return compute.asNondeterministic()(text)
 
 
-@F.arrow_udf(LongType())
-def shared_shingles(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Size of the intersection of two sets of fingerprints."""
-    out = []
-    for x, y in zip(a, b):
-        both = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)])
-        both.sort(kind="stable")
-        out.append(int((both[1:] == both[:-1]).sum()))
-    return pa.array(out, pa.int64())
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of all pairs of sets."""
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order]
+    same = values[1:] == values[:-1]
+    repeated = np.append(same, False) | np.append(False, same)
+    values, owner = values[repeated], owner[repeated]
+    column = np.cumsum(np.append(False, values[1:] != values[:-1])[: len(values)])
+    common = np.zeros((len(sets), len(sets)))
+    width = MATRIX_CELLS // len(sets) + 1
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, [first, first + width])
+        has = np.zeros((len(sets), min(width, int(column[-1]) + 1 - first)), np.float32)
+        has[owner[a:b], column[a:b] - first] = 1
+        common += has @ has.T
+    return common
+
+
+def joining_links(linked: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Pairs that join the components of a symmetric link matrix: each component's first member with its others."""
+    left = linked.any(axis=1)
+    for first in np.flatnonzero(left):
+        if left[first]:
+            found = np.zeros(len(left), bool)
+            found[first] = True
+            new = found
+            while new.any():
+                new = linked[new].any(axis=0) & ~found
+                found = found | new
+            left &= ~found
+            yield from ((int(first), int(x)) for x in np.flatnonzero(found) if x != first)
+
+
+def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each ``pivot, cell``; they arrive next to each other."""
+    key, held = None, []
+    for b in batches:
+        pivot, cell = b["pivot"].to_numpy(), b["cell"].to_numpy()
+        edges = np.flatnonzero((pivot[1:] != pivot[:-1]) | (cell[1:] != cell[:-1])) + 1
+        for x, y in zip([0, *edges.tolist()], [*edges.tolist(), len(pivot)]):
+            if x == y:
+                continue
+            if held and key != (pivot[x], cell[x]):
+                yield pa.Table.from_batches(held)
+                held = []
+            key = pivot[x], cell[x]
+            held.append(b.slice(x, y - x))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def compare_cells(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between different components within each cell of ``pivot, cell, node, component``."""
+
+    def compare(batches):
+        for rows in cells(batches):
+            if len(rows) < 2:
+                continue
+            found = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["set"]]
+            node, component = rows["node"].to_numpy(), rows["component"].to_numpy()
+            size, common = np.array([len(s) for s in found]), common_shingles(found)
+            # Whole numbers decide: 100 * common >= 80 * union.
+            linked = 100 * common >= percent * (size[:, None] + size - common)
+            pairs = np.array(list(joining_links(linked & (component[:, None] != component))), np.int64).reshape(-1, 2)
+            yield pa.record_batch([pa.array(node[pairs[:, 0]]), pa.array(node[pairs[:, 1]])], ["a", "b"])
+
+    rows = members.join(sets.select("node", "set"), "node").select("pivot", "cell", "node", "component", "set")
+    return rows.repartition("pivot", "cell").sortWithinPartitions("pivot", "cell").mapInArrow(compare, "a long, b long")
+
+
+def blocks_for(nodes: Column, shingles: Column) -> Column:
+    return F.greatest(F.ceil(nodes / BLOCK_NODES), F.ceil(shingles / BLOCK_SHINGLES), F.lit(1))
+
+
+def candidate_groups(keys: DataFrame, sizes: DataFrame, similarity: float) -> DataFrame:
+    """``pivot, node, size, blocks``: nodes that met the same pivot, without those too long or short for all others."""
+    weights = keys.groupBy("node").agg(F.sum("members").alias("weight"))
+    pivots = keys.join(weights, "node").groupBy("key").agg(F.max_by("node", F.struct("weight", "node")).alias("pivot"))
+    # Sets that are similar enough differ by one size class at most.
+    size_class = F.floor(F.log("size") / (log(1 / similarity) + 1e-6))
+    groups = keys.join(pivots, "key").select("pivot", "node").distinct().join(sizes, "node").withColumn("class", size_class)
+    counts = groups.groupBy("pivot", "class").agg(F.count(F.lit(1)).alias("n"))
+    around = counts.select("pivot", F.explode(F.array(*(F.col("class") + d for d in (-1, 0, 1)))).alias("class"), "n")
+    matched = around.groupBy("pivot", "class").agg(F.sum("n").alias("n")).where("n > 1").drop("n")
+    groups = groups.join(matched, ["pivot", "class"])
+    totals = groups.groupBy("pivot").agg(blocks_for(F.count(F.lit(1)), F.sum("size")).alias("blocks"))
+    return groups.join(totals, "pivot").select("pivot", "node", "size", "blocks")
+
+
+def first_cells(groups: DataFrame) -> DataFrame:
+    """Each node in one block of its group, the pivot in every block."""
+    everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    own = F.array(F.pmod(F.xxhash64("node"), "blocks"))
+    cell = F.explode(F.when(F.col("node") == F.col("pivot"), everywhere).otherwise(own)).alias("cell")
+    return groups.select("pivot", cell, "node", F.col("node").alias("component"))
+
+
+def remaining_cells(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs of blocks that bring members outside a group's largest component together with all others.
+
+    Blocks ``0 .. few - 1`` hold the members outside, the next ``many`` the largest component.
+    """
+    placed = groups.where("blocks > 1").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    parts = placed.groupBy("pivot", "component").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+    largest = parts.groupBy("pivot").agg(
+        F.max(F.struct("n", "component", "size")).alias("top"), F.sum("n").alias("n"), F.sum("size").alias("size")
+    )
+    plan = largest.where("n > top.n").select(
+        "pivot",
+        F.col("top.component").alias("main"),
+        blocks_for(F.col("n") - F.col("top.n"), F.col("size") - F.col("top.size")).alias("few"),
+        blocks_for(F.col("top.n"), F.col("top.size")).alias("many"),
+    )
+    spread = F.xxhash64("node")
+    block = F.when(F.col("component") == F.col("main"), F.col("few") + F.pmod(spread, "many")).otherwise(F.pmod(spread, "few"))
+    total = F.col("few") + F.col("many")
+    as_first = F.when(
+        F.col("block") < F.col("few"),
+        F.transform(F.sequence(F.col("block"), total - 1), lambda other: F.col("block") * total + other),
+    ).otherwise(F.array().cast("array<bigint>"))
+    as_second = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.least("block", F.col("few") - 1)), lambda other: other * total + F.col("block")
+    )
+    cell = F.explode(F.array_union(as_first, as_second)).alias("cell")
+    return placed.join(plan, "pivot").withColumn("block", block).select("pivot", cell, "node", "component")
 
 
 def table_keys(nodes: DataFrame) -> DataFrame:
@@ -144,48 +265,20 @@ def find_near_copies(
     nodes = write_table(nodes, new_run_dir(spark, "distinct-sets"))
 
     keys = table_keys(nodes)
-    met = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("key")
+    met = keys.groupBy("key").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     keys = write_table(keys.join(met, "key"), new_run_dir(spark, "tables"))
     members = nodes.join(keys.select("node").distinct(), "node").select(F.col("node").alias("member"), F.col("doc_id").alias("id"))
     sets = text.join(members, text.doc_id.eqNullSafe(members.id)).select("member", shingle_set(F.col("text"), shingle_words).alias("s"))
-    sets = write_table(sets.where("s.node = member").select("s.*"), new_run_dir(spark, "shingles"))
-    sizes = sets.select("node", "size")
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        """The pairs that are similar enough; sizes alone rule some out."""
-        near = F.least("size_a", "size_b") >= similarity * F.greatest("size_a", "size_b")
-        pairs = pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b").where(near)
-        both = pairs.join(sets.select(F.col("node").alias("a"), F.col("set").alias("x")), "a").join(
-            sets.select(F.col("node").alias("b"), F.col("set").alias("y")), "b"
-        )
-        common = both.select("a", "b", "size_a", "size_b", shared_shingles("x", "y").alias("common"))
-        # Whole numbers decide: 100 * common >= 80 * union.
-        percent = round(100 * similarity)
-        return common.where(100 * F.col("common") >= percent * (F.col("size_a") + F.col("size_b") - F.col("common"))).select("a", "b")
-
-    pivots = keys.groupBy("key").agg(F.min("node").alias("a"))
-    pairs = keys.join(pivots, "key").where("node > a").select("a", F.col("node").alias("b")).distinct()
-    links = write_table(confirm(pairs), new_run_dir(spark, "links"))
-    compared, tried = keys.join(pivots, "key").where("node = a").select("key", "node"), 8
-    for turn in count():
-        components = write_table(connected_components(links), new_run_dir(spark, "groups"))
-        placed = keys.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        # Members that have met all others of their bucket need no further comparison.
-        rest = placed.join(compared, ["key", "node"], "left_anti")
-        open_keys = rest.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
-        rest = write_table(rest.join(open_keys, "key"), new_run_dir(spark, "open-tables"))
-        if rest.isEmpty():
-            break
-        weight = rest.groupBy("key", "component").agg(F.count(F.lit(1)).alias("weight"))
-        size_order = F.col("weight").desc() if turn < LARGEST_FIRST_TURNS else F.col("weight")
-        order = Window.partitionBy("key").orderBy(size_order, "component", "node")
-        chosen = rest.join(weight, ["key", "component"]).withColumn("place", F.row_number().over(order))
-        chosen = write_table(chosen.where(F.col("place") <= tried).select("key", "node", "component"), new_run_dir(spark, "pivots"))
-        others = rest.select("key", F.col("node").alias("other"), F.col("component").alias("other_component"))
-        pairs = chosen.join(others, "key").where("component != other_component")
-        pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-        links = write_table(links.union(confirm(pairs)), new_run_dir(spark, "links"))
-        compared, tried = compared.union(chosen.select("key", "node")), 2 * tried
+    sets = write_table(sets.where("s.node = member").select("s.*").dropDuplicates(["node"]), new_run_dir(spark, "shingles"))
+
+    percent = round(100 * similarity)
+    groups = write_table(candidate_groups(keys, sets.select("node", "size"), similarity), new_run_dir(spark, "candidates"))
+    links = write_table(compare_cells(first_cells(groups), sets, percent), new_run_dir(spark, "links"))
+    components = write_table(connected_components(links), new_run_dir(spark, "groups"))
+    remaining = write_table(remaining_cells(groups, components), new_run_dir(spark, "open-groups"))
+    if not remaining.isEmpty():
+        more = write_table(compare_cells(remaining, sets, percent), new_run_dir(spark, "links"))
+        components = write_table(connected_components(links.union(more)), new_run_dir(spark, "groups"))
 
     placed = nodes.join(components, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -61,6 +61,25 @@ def test_near_copies(docs, rows):
     same(found.select("doc_id", "n_shingles", "component_id", "kept"), plain.near_copies(rows, 4, 80))
 
 
+def test_near_copies_in_many_blocks(spark, monkeypatch):
+    """A large group in which many texts are linked with few others, or none, whatever the size of blocks."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(150):
+        words = base.copy()
+        for at in rng.sample(range(150), rng.randint(1, 9)):
+            words[at] = f"edit{i}"
+        rows.append((i, " ".join(words)))
+    want = plain.near_copies(rows, 4, 80)
+    assert 10 < len({component for _, _, component, _ in want}) < 140
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for nodes in (1024, 20):
+        monkeypatch.setattr(near_dedup, "BLOCK_NODES", nodes)
+        found = near_dedup.find_near_copies(docs, shingle_words=4)
+        same(found.select("doc_id", "n_shingles", "component_id", "kept"), want)
+
+
 def test_passages_removed(docs, rows):
     for leaves in (100_000, 30):  # the second makes every shared prefix a crowded one
         left = substring_dedup.remove_repeats(docs, subtree_leaves=leaves)
