@@ -2,7 +2,7 @@
 
 Fingerprints are 64-bit polynomial sums, so the fingerprint of any run of
 bytes or words comes from two entries of one prefix sum.  Everything works on
-whole texts; batches are processed in pieces of a few megabytes to bound memory.
+whole texts; batches are processed in pieces of a megabyte to bound memory.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 _BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F  # odd, so they have inverses modulo 2**64
 
 # Bytes that separate words written with white space: U+0020 and U+0009 to U+000D.
@@ -38,15 +38,20 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=8)
-def _powers(base: int, size: int) -> np.ndarray:
-    out = np.full(size, base, dtype=np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+def _powers(base: int) -> np.ndarray:
+    """Enough for one piece of texts."""
+    return _count_powers(base, 2 * PIECE_BYTES)
+
+
+def _count_powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, dtype=np.uint64)
+    out[:1] = 1
+    return np.cumprod(out, dtype=np.uint64, out=out)
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """``base**0 .. base**(n-1)`` modulo 2**64, cached by size class."""
-    return _powers(base, 1 << max(16, (n - 1).bit_length()))[:n]
+    """``base**0 .. base**(n-1)`` modulo 2**64; only those of a very long text are counted anew."""
+    return _powers(base)[:n] if n <= 2 * PIECE_BYTES else _count_powers(base, n)
 
 
 def run_sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
@@ -94,7 +99,7 @@ def text_bytes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def words_of(text: pa.Array, separators: np.ndarray, fold_case: bool = False) -> Iterator[Words]:
-    """Words of each text between ``separators`` (a table of 256 flags), a few megabytes of texts at a time."""
+    """Words of each text between ``separators`` (a table of 256 flags), a megabyte of texts at a time."""
     if not len(text):
         return
     data, offsets = text_bytes(text)
