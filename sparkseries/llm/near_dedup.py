@@ -39,9 +39,9 @@ from sparkseries.sources.workspace import new_run_dir, write_table
 SKETCHES = 12
 HASHES_PER_SKETCH = 2
 # Bounds of the sets that one task compares at once.
-BLOCK_NODES = 1024
-BLOCK_SHINGLES = 2_000_000
-MATRIX_CELLS = 4 << 20
+BLOCK_NODES = 512
+BLOCK_SHINGLES = 1_000_000
+MATRIX_CELLS = 1 << 20
 SKETCH = StructType(
     [StructField("n", LongType()), StructField("node", LongType()), StructField("sketches", ArrayType(LongType()))]
 )
