@@ -5,8 +5,9 @@ may be shorter.  What remains is bin packing over at most ``capacity`` distinct
 lengths, so the plan is made from the histogram of lengths, whose size does not
 depend on the number of documents.  Its configuration linear program (how often
 to use each way of filling a sequence) is solved by multiplicative weights: a
-knapsack dynamic program finds the most valuable filling, and lengths already
-covered lose value.  The solution is rounded down; best fit places the rest.
+knapsack dynamic program finds the most valuable fillings, each is used for a
+small share of its pieces, and lengths lose value as they are covered, until all
+are.  The solution is rounded down; best fit places the rest.
 
 Spark then numbers the pieces of each length and looks up their places.
 Null texts hold the end id alone.  Rows that repeat a document id are packed
@@ -30,7 +31,10 @@ from sparkseries.sources.workspace import new_run_dir, write_table
 
 CAPACITY = 1024
 END_ID = 2
-PRICING_ROUNDS = 1500
+# Share of a length covered in one round, how fast covered lengths lose value, and how far below the best a filling may be.
+STEP = 0.05
+DECAY = 3.0
+NEARLY = 0.02
 
 PIECES = ArrayType(
     StructType(
@@ -51,45 +55,81 @@ def cut(total: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, first), *((at, capacity) for at in range(first, total, capacity))]
 
 
-def most_valuable_filling(value: np.ndarray, lengths: np.ndarray, capacity: int) -> dict[int, int]:
-    """Positions in ``lengths`` and how often each is used in the filling of highest total value."""
-    best, taken = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    fits = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
+def most_valuable_fillings(value: np.ndarray, lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, list[int]]:
+    """For every room up to ``capacity``: the highest total value that fits, and the position in ``lengths`` to take first.
+
+    Of equal values the longest length is taken, so short ones are left for the gaps; -1 leaves one token free.
+    """
+    best, taken = np.zeros(capacity + 1), [-1] * (capacity + 1)
+    by_length = np.full(capacity + 1, -np.inf)
+    by_length[capacity - lengths] = value
+    position = np.zeros(capacity + 1, np.int64)
+    position[lengths] = np.arange(len(lengths))
     for room in range(1, capacity + 1):
+        gain = by_length[capacity - room : capacity] + best[:room]
+        rest = int(gain.argmax())
         best[room] = best[room - 1]
-        if fits[room]:
-            gain = best[room - lengths[: fits[room]]] + value[: fits[room]]
-            i = int(gain.argmax())
-            if gain[i] > best[room]:
-                best[room], taken[room] = gain[i], i
-    filling: dict[int, int] = {}
-    room = capacity
-    while room > 0:
-        if taken[room] < 0:
-            room -= 1
-        else:
-            filling[int(taken[room])] = filling.get(int(taken[room]), 0) + 1
-            room -= int(lengths[taken[room]])
-    return filling
+        if gain[rest] > best[room]:
+            best[room], taken[room] = gain[rest], int(position[room - rest])
+    return best, taken
+
 
+def solve_fillings(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> dict[tuple[tuple[int, int], ...], float]:
+    """Fractional solution of the configuration program: how often to use each filling ``(position, pieces), ...``.
 
-def solve_fillings(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> list[tuple[dict[int, int], float]]:
-    """Fractional solution of the configuration program: fillings and how often to use each."""
-    covered, solution = np.zeros(len(lengths)), []
-    for _ in range(PRICING_ROUNDS):
-        if (covered >= counts).all():
-            break
+    Each round covers at most ``STEP`` of a length, so no filling is used up before the values change.
+    """
+    size, covered = lengths.tolist(), np.zeros(len(lengths))
+    solution: dict[tuple[tuple[int, int], ...], float] = {}
+    while (still := np.flatnonzero(covered < counts * (1 - 1e-9))).size:
         # Lengths are worth their tokens at first; the more is covered, the less.
-        value = lengths * np.exp(-2.0 * covered / counts) * (covered < counts)
-        filling = most_valuable_filling(value, lengths, capacity)
-        times = min((counts[i] - covered[i]) / k for i, k in filling.items())
-        times = max(times, 1.0)
-        for i, k in filling.items():
-            covered[i] += k * times
-        solution.append((filling, times))
+        share = covered[still] / counts[still]
+        value = lengths[still] * np.exp(-DECAY * (share - share.min()))
+        best, taken = most_valuable_fillings(value, lengths[still], capacity)
+        with_own = value + best[capacity - lengths[still]]
+        may_add = np.minimum(STEP * counts, counts - covered).tolist()
+        place = still.tolist()
+        # The best filling around each length, where it is nearly as good as the best of all.
+        for own in np.flatnonzero(with_own >= (1 - NEARLY) * best[capacity])[::-1].tolist():
+            filling, room = {place[own]: 1}, capacity - size[place[own]]
+            while room > 0:
+                if taken[room] < 0:
+                    room -= 1
+                else:
+                    i = place[taken[room]]
+                    filling[i] = filling.get(i, 0) + 1
+                    room -= size[i]
+            times = min(may_add[i] / k for i, k in filling.items())
+            if times > 0:
+                for i, k in filling.items():
+                    may_add[i] = max(may_add[i] - k * times, 0.0)
+                    covered[i] += k * times
+                key = tuple(sorted(filling.items()))
+                solution[key] = solution.get(key, 0.0) + times
     return solution
 
 
+def fullest_filling(lengths: np.ndarray, left: np.ndarray, capacity: int) -> dict[int, int]:
+    """The longest piece left with those that best fill the room beside it."""
+    have = np.flatnonzero(left)[::-1].tolist()
+    room = capacity - int(lengths[have[0]])
+    filling, steps, sums = {have[0]: 1}, [], 1  # bit n of ``sums``: some pieces have n tokens together
+    for i in have:
+        size = int(lengths[i])
+        n, k = min(int(left[i]) - (i == have[0]), room // size), 1
+        while n > 0 and not sums >> room & 1:
+            k = min(k, n)
+            steps.append((sums, i, k))
+            sums |= (sums << k * size) & ((2 << room) - 1)
+            n, k = n - k, 2 * k
+    at = sums.bit_length() - 1
+    for before, i, k in reversed(steps):
+        if not before >> at & 1:
+            filling[i] = filling.get(i, 0) + k
+            at -= k * int(lengths[i])
+    return filling
+
+
 def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
     """``(number of sequences, {length: pieces in each})`` covering the histogram exactly."""
     plan = [(histogram[capacity], {capacity: 1})] if histogram.get(capacity) else []
@@ -105,15 +145,10 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int,
                 left[i] -= k * times
             plan.append((times, {int(lengths[i]): k for i, k in filling.items()}))
 
-    for filling, times in solve_fillings(lengths, left.astype(float), capacity):
-        use(filling, times)
-    while left.any():  # each turn uses up a length
-        room, filling = capacity, {}
-        for i in np.flatnonzero(left)[::-1]:
-            if k := int(min(room // lengths[i], left[i])):
-                filling[int(i)] = k
-                room -= k * int(lengths[i])
-        use(filling, np.inf)
+    for filling, times in solve_fillings(lengths, left.astype(float), capacity).items():
+        use(dict(filling), times + 1e-6)  # a whole number may have come out slightly smaller
+    while left.any():
+        use(fullest_filling(lengths, left, capacity), np.inf)
     return plan
 
 

@@ -3,7 +3,7 @@
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import plain
@@ -167,6 +167,20 @@ def test_packing(spark, docs, rows):
     assert len(used) <= 1.1 * total / 64 + 1
 
 
+def test_few_sequences_for_many_pieces():
+    """Lengths that fill sequences only in the right company leave almost nothing free."""
+    rng = random.Random(2)
+    histograms = [({256: 400, 768: 400}, 0), ({24: 1000, 400: 1000, 600: 1000}, 0), (Counter(rng.randint(1, 1023) for _ in range(50_000)), 0.01)]
+    for histogram, spare in histograms:
+        plan, placed = packing.plan_sequences(histogram, 1024), Counter()
+        for times, filling in plan:
+            assert sum(length * k for length, k in filling.items()) <= 1024
+            placed.update({length: times * k for length, k in filling.items()})
+        assert placed == histogram
+        least = -(-sum(length * n for length, n in histogram.items()) // 1024)
+        assert sum(times for times, _ in plan) <= (1 + spare) * least
+
+
 def test_archive_round_trip(spark, tmp_path):
     pages = [(1, "http://a/ b\n", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", ""), (None, "u", "x"), (5, "u", "y\r\n\r\nz")]
     index = warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{tmp_path}/w")
