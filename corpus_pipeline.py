@@ -14,7 +14,7 @@ from sparkseries.llm.exact_dedup import find_exact_copies
 from sparkseries.llm.language_id import UNDETERMINED, language, learn_prototypes
 from sparkseries.llm.near_dedup import find_near_copies
 from sparkseries.llm.packing import pack_documents
-from sparkseries.llm.text import read_text_table
+from sparkseries.llm.text import number_rows, read_text_table
 from sparkseries.sources.workspace import new_run_dir, write_table
 
 
@@ -27,21 +27,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return found.where(F.col("language.lang_pred") != UNDETERMINED).select("doc.*")
 
 
-def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id and text are among ``kept(doc_id, text_hash)``; ids may be null."""
-    kept = kept.select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
-    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_hash"])
-    return docs.join(kept, same, "left_semi")
+def keep_one_of_each(numbered: DataFrame, groups: DataFrame, largest: bool) -> DataFrame:
+    """One document of each group in ``groups(row, group)``: that with the largest or smallest id, null ids last."""
+    ids = numbered.select("row", F.col("doc.doc_id").alias("doc_id")).join(groups, "row")
+    if largest:
+        best = F.max(F.struct("doc_id", "row"))  # null is less than any id
+    else:
+        best = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "row"))
+    chosen = ids.groupBy("group").agg(best.alias("best")).select("best.row")
+    return numbered.join(chosen, "row", "left_semi").select("doc.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each text."""
-    return keep_rows(docs, find_exact_copies(docs).where("kept"))
+    """Keep one document of each text: the one with the largest id, and only one row if ids repeat or are null."""
+    numbered = number_rows(docs)
+    found = find_exact_copies(numbered.select("row", "doc.text"), id_col="row")
+    groups = found.select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group"))
+    return keep_one_of_each(numbered, groups, largest=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
-    return keep_rows(docs, find_near_copies(docs).where("kept"))
+    """Keep one document of each group that shares four fifths of its five-word shingles: the one with the smallest id."""
+    numbered = number_rows(docs)
+    found = find_near_copies(numbered.select("row", "doc.text"), id_col="row")
+    groups = found.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
+    return keep_one_of_each(numbered, groups, largest=False)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,6 +14,9 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sparkseries.sources.workspace import new_run_dir, write_table
 
 PIECE_BYTES = 1 << 20
 _BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F  # odd, so they have inverses modulo 2**64
@@ -28,6 +31,12 @@ def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``row, doc``: each row with a number of its own, written once so that it stays the same."""
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    return write_table(numbered, new_run_dir(docs.sparkSession, "numbered"))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits (a one-to-one mapping)."""
     x = x ^ (x >> np.uint64(30))

@@ -216,6 +216,21 @@ def test_empty_tables(spark, docs):
     assert pii.find_personal_data(none).count() == 0 and language_id.learn_prototypes(none) == {}
 
 
+def test_one_document_left_of_each_group(spark):
+    """Rows that repeat an id, or have none, are copies like any other."""
+    base = [f"w{i}" for i in range(100)]
+    text, near, other = " ".join(base), " ".join([*base[:-1], "edited"]), "another text of a few words"
+    rows = [(1, text), (1, text), (2, text), (2, text), (None, text), (None, other), (None, other), (4, None), (4, ""), (4, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1, "k", "r") for i, t in rows], DOCS)
+    left = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert left.columns == docs.columns
+    same(left.select("doc_id", F.coalesce("text", F.lit(""))), [(2, text), (None, other), (4, "")])
+    rows = [(3, text), (3, near), (3, text), (None, near), (5, near), (None, other), (None, other + " x"), (None, other)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1, "k", "r") for i, t in rows], DOCS)
+    left = corpus_pipeline.drop_near_copies(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted((r.doc_id or 0, r.text in (text, near)) for r in left) == [(0, False), (0, False), (3, True)]
+
+
 def test_pipeline(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
