@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sparkseries.llm.decontaminate import find_benchmark_text, is_contaminated
 from sparkseries.llm.exact_dedup import find_exact_copies
-from sparkseries.llm.language_id import UNDETERMINED, language, learn_prototypes
+from sparkseries.llm.language_id import UNDETERMINED, has_letters, language, learn_prototypes
 from sparkseries.llm.near_dedup import find_near_copies
 from sparkseries.llm.packing import pack_documents
 from sparkseries.llm.text import number_rows, read_text_table
@@ -21,8 +21,8 @@ from sparkseries.sources.workspace import new_run_dir, write_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognisable language: those with no letters."""
     prototypes = learn_prototypes(docs)
-    if not prototypes:
-        return docs
+    if not prototypes:  # nothing is labelled, so any language may be known
+        return docs.where(has_letters(F.col("text")))
     found = docs.select(F.struct("*").alias("doc"), language(F.col("text"), prototypes).alias("language"))
     return found.where(F.col("language.lang_pred") != UNDETERMINED).select("doc.*")
 

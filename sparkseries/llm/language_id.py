@@ -135,6 +135,16 @@ def language(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
     return predict.asNondeterministic()(text)
 
 
+def has_letters(text: Column) -> Column:
+    """False for the texts that are ``und`` whatever the prototypes."""
+
+    @F.arrow_udf("boolean")
+    def check(texts: pa.Array) -> pa.Array:
+        return pa.array([any(map(str.isalpha, x.as_py() or "")) for x in texts], pa.bool_())
+
+    return check(text)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the quarter of documents that is never learned from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))

@@ -216,6 +216,12 @@ def test_empty_tables(spark, docs):
     assert pii.find_personal_data(none).count() == 0 and language_id.learn_prototypes(none) == {}
 
 
+def test_texts_without_letters_dropped_without_labels(spark):
+    rows = [(1, None), (2, ""), (3, "12 !"), (4, "é 1"), (5, "words")]
+    docs = spark.createDataFrame([(i, t, None, "s", 1, "k", "r") for i, t in rows], DOCS)
+    same(corpus_pipeline.keep_known_languages(spark, docs, "").select("doc_id", "text"), rows[3:])
+
+
 def test_one_document_left_of_each_group(spark):
     """Rows that repeat an id, or have none, are copies like any other."""
     base = [f"w{i}" for i in range(100)]
