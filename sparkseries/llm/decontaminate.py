@@ -15,6 +15,7 @@ is one window.  Null texts have no words.  Items that repeat an id count once.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from sparkseries.llm.text import PUNCTUATION, read_text_table, words_of
+from sparkseries.llm.text import PUNCTUATION, number_rows, read_text_table, words_of
+from sparkseries.sources.workspace import new_run_dir, write_table
 
 WINDOW = 13
 SAMPLE_EVERY = 8
@@ -208,16 +210,26 @@ def find_benchmark_text(
     item_text_col: str = "text",
     name: str = "found",
 ) -> DataFrame:
-    """``docs`` with a struct ``name``: ``n_words, n_hit, items, spans`` (first and last word of each hit passage)."""
-    parts = []
-    for block in benchmark_blocks(benchmark, block_bytes, item_col, item_text_col):
-        parts.append(phrase_search(benchmark_phrases(block, window), F.col(text_col)))
-    if not parts:
-        parts.append(phrase_search(benchmark_phrases([], window), F.col(text_col)))
-    if len(parts) == 1:
-        return docs.select("*", parts[0].alias(name))
+    """``docs`` with a struct ``name``: ``n_words, n_hit, items, spans`` (first and last word of each hit passage).
+
+    A benchmark of more than ``block_bytes`` is searched block by block, each in a pass that is written before the next.
+    """
+    size = benchmark.agg(F.sum(F.length(item_text_col))).first()[0] or 0
+    blocks = benchmark_blocks(benchmark, block_bytes, item_col, item_text_col)
+    if size <= block_bytes:
+        return docs.select("*", phrase_search(benchmark_phrases(next(blocks, []), window), F.col(text_col)).alias(name))
+    numbered = number_rows(docs)
+    passes = []
+    for block in blocks:
+        search = phrase_search(benchmark_phrases(block, window), F.col(f"doc.{text_col}"))
+        found = numbered.select("row", search.alias("found"))
+        if passes:  # the first pass has every row
+            found = found.where("found.n_hit > 0")
+        passes.append(write_table(found, new_run_dir(docs.sparkSession, "benchmark-pass")))
+        del block, search, found
+    found = reduce(DataFrame.union, passes).groupBy("row").agg(F.collect_list("found").alias("found"))
     # Passages found in several passes may overlap: join the spans, then count their words.
-    docs = docs.select("*", F.array(*parts).alias(name))
+    docs = numbered.join(found, "row").select("doc.*", F.col("found").alias(name))
     spans = F.array_sort(F.flatten(F.col(f"{name}.spans")))
     first, last = (lambda x: x["first"]), (lambda x: x["last"])
     merged = F.aggregate(

@@ -1,7 +1,9 @@
 """Each text operator against its plain version, on small made-up rows with odd cases and on sample tables."""
 
+import gc
 import os
 import random
+import weakref
 import zlib
 from collections import Counter, defaultdict
 
@@ -97,6 +99,23 @@ def test_benchmark_text_found(spark, docs, rows):
         same(got, plain.benchmark_words(rows, items, 13))
 
 
+def test_one_benchmark_block_held_at_a_time(spark, monkeypatch):
+    made, make = [], decontaminate.benchmark_phrases
+
+    def counted(items, window):
+        gc.collect()
+        assert not any(x() for x in made)
+        phrases = make(items, window)
+        made.append(weakref.ref(phrases))
+        return phrases
+
+    monkeypatch.setattr(decontaminate, "benchmark_phrases", counted)
+    items = spark.createDataFrame([(i, f"item {i} of some") for i in range(4)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "has item 2 of some and item 3 of some")], "row long, text string")
+    found = decontaminate.find_benchmark_text(docs, items, block_bytes=10).select("row", "found.n_hit", "found.items").collect()
+    assert len(made) == 4 and [tuple(r) for r in found] == [(1, 8, ["2", "3"])]
+
+
 def test_personal_data(spark):
     # Invented identifiers in the shapes that the patterns know, and near misses.
     texts = [
