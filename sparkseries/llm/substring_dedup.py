@@ -1,7 +1,7 @@
-"""Removing passages that repeat anywhere in the corpus, with prefix-partitioned suffix trees.
+"""Removing passages that repeat anywhere in the corpus, by fingerprints of word windows.
 
 A window of ``window`` words repeats when two suffixes of the corpus meet in a
-suffix-tree node at least that deep.  The tree is never built whole.  Suffixes
+suffix-tree node at least that deep.  No tree is built for this.  Suffixes
 are dealt to subtrees by a short prefix; a prefix with more than
 ``subtree_leaves`` suffixes is extended to the whole window, so that every
 subtree fits in memory.  The leaves of a subtree are sorted by the fingerprint of
