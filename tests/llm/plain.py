@@ -106,3 +106,29 @@ def personal_data(text):
         if 10 <= len(re.sub("[^0-9]", "", m[0])) <= 15:
             spans.append((m.start(), 3, m.end()))
     return [f"{KINDS[k]}:{a}:{b}" for a, k, b in sorted(spans)]
+
+
+def collocations(rows, least, most):
+    """Strongest phrases of each language among ``(lang, text)`` rows, counted one by one."""
+    counts, total, out = defaultdict(Counter), Counter(), []
+    for lang, text in rows:
+        lang = "und" if lang is None else lang
+        for piece in re.split("[.,;:!?\n-\r]", fold(text)):
+            w = re.findall("[^ \t]+", piece)
+            total[lang] += len(w)
+            for size in range(1, 5):
+                counts[lang].update(tuple(w[i : i + size]) for i in range(len(w) - size + 1))
+    for lang, f in counts.items():
+        frequent = {p: a for p, a in f.items() if len(p) > 1 and a >= least}
+        inside = set()
+        for p, a in frequent.items():
+            parts = {p[i:j] for i in range(len(p)) for j in range(i + 2, len(p) + 1)} - {p}
+            inside |= {s for s in parts if 100 * a >= 80 * f[s]}
+        found = []
+        for p in frequent.keys() - inside:
+            cuts = [(2000000 * f[p] // (f[p[:k]] + f[p[k:]]), k) for k in range(1, len(p))]
+            score, k = min(cuts)
+            found.append((-score, -f[p], " ".join(p).encode(), f[p[:k]], f[p[k:]]))
+        for rank, (score, a, phrase, left, right) in enumerate(sorted(found)[:most], 1):
+            out.append((lang, rank, phrase.decode(), -a, left, right, total[lang], -score))
+    return out
