@@ -28,7 +28,8 @@ from sparkseries.sources.workspace import new_run_dir, write_table
 
 LEAST_COUNT = 30
 MOST_PHRASES = 2000
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 8 << 20
+SLICE_ROWS = 256
 OUTPUT_ROWS = 1 << 18
 PHRASE = ["first", "second"]  # the packed words
 
@@ -37,29 +38,31 @@ def encode_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
     """``shard, lang, words, counts, text`` of runs of documents in one language, each small enough for one index."""
 
     def encode(batches):
-        held, size, shard = [], 0, TaskContext.get().partitionId() << 32
-
-        def flush():
-            nonlocal held, size, shard
-            table = pa.Table.from_batches(held)
-            held, size = [], 0
-            for lang in table["lang"].unique():
-                texts = table["text"].filter(pc.equal(table["lang"], lang)).cast(pa.large_string()).combine_chunks()
-                words, text = encode_words(texts)
-                counts = np.bincount(text, minlength=len(words) + 1)[1:]
-                columns = [[shard], [lang.as_py()], [words], [counts], [text.tobytes()]]
-                kinds = [pa.int64(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary()]
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["shard", "lang", "words", "counts", "text"])
-                shard += 1
+        held: dict[str, list[pa.Array]] = {}
+        size: dict[str, int] = {}
+        shard = TaskContext.get().partitionId() << 32
+
+        def flush(lang):
+            nonlocal shard
+            words, text = encode_words(pa.concat_arrays(held.pop(lang)))
+            del size[lang]
+            counts = np.bincount(text, minlength=len(words) + 1)[1:]
+            columns = [[shard], [lang], [words], [counts], [text.tobytes()]]
+            kinds = [pa.int64(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary()]
+            shard += 1
+            return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["shard", "lang", "words", "counts", "text"])
 
         for b in batches:
-            if b.num_rows:
-                held.append(b)
-                size += b["text"].nbytes
-            if size >= shard_bytes:
-                yield from flush()
-        if held:
-            yield from flush()
+            for at in range(0, b.num_rows, SLICE_ROWS):
+                few = b.slice(at, SLICE_ROWS)
+                for lang in few["lang"].unique():
+                    texts = few["text"].filter(pc.equal(few["lang"], lang)).cast(pa.large_string())
+                    held.setdefault(lang.as_py(), []).append(texts)
+                    size[lang.as_py()] = size.get(lang.as_py(), 0) + texts.nbytes
+                while size and (max(size.values()) >= shard_bytes or sum(size.values()) >= 4 * shard_bytes):
+                    yield flush(max(size, key=size.get))
+        for lang in list(held):
+            yield flush(lang)
 
     schema = "shard long, lang string, words array<string>, counts array<long>, text binary"
     return write_table(docs.mapInArrow(encode, schema), new_run_dir(docs.sparkSession, "word-shards"))
