@@ -22,9 +22,9 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType
+from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
 from sparkseries.llm.text import read_text_table
@@ -34,6 +34,7 @@ VOCABULARY = "byte_bpe_50k.json"
 CACHED_WORDS = 250_000
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
+BATCH_ROWS = 1000
 
 # A space with white space on both sides, or before it at the end of a text.
 _INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
@@ -112,17 +113,12 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def token_ids(text: Column, end_id: int, path: str) -> Column:
-    """List column with the token ids of ``text`` and ``end_id`` behind them."""
+def token_lists(texts: pa.Array, end_id: int, path: str) -> pa.ListArray:
+    """The token ids of each text and ``end_id`` behind them."""
     end = np.array([end_id], dtype="<u4").tobytes()
-
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def encode(texts: pa.Array) -> pa.Array:
-        ids = [encoder(path).encode(x.as_py()) + end for x in texts]
-        offsets = np.cumsum([0, *(len(x) // 4 for x in ids)])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-
-    return encode.asNondeterministic()(text)
+    ids = [encoder(path).encode(x.as_py()) + end for x in texts]
+    offsets = np.cumsum([0, *(len(x) // 4 for x in ids)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
 
 @F.arrow_udf(LongType())
@@ -145,21 +141,24 @@ def write_token_table(
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
     )
-    encoded = ordered.select("doc_id", token_ids(F.col("text"), end_id, tokenizer_path(tokenizer)).alias("ids"))
+    path_of_tokenizer = tokenizer_path(tokenizer)
 
-    def place(batches):
+    def encode(batches):
         part, before = TaskContext.get().partitionId(), 0
         for b in batches:
-            sizes = np.diff(b["ids"].offsets.to_numpy()).astype(np.int64)
-            starts = before + np.cumsum(sizes) - sizes
-            before += int(sizes.sum())
-            yield pa.record_batch(
-                [b["doc_id"], pa.array(np.full(len(sizes), part, np.int32)), pa.array(starts), pa.array(sizes), b["ids"]],
-                ["doc_id", "part", "local_start", "n_tokens", "ids"],
-            )
-
-    id_type = encoded.schema["doc_id"].dataType.simpleString()
-    placed = encoded.mapInArrow(place, f"doc_id {id_type}, part int, local_start long, n_tokens long, ids array<int>")
+            for at in range(0, b.num_rows, BATCH_ROWS):
+                few = b.slice(at, BATCH_ROWS)
+                ids = token_lists(few["text"], end_id, path_of_tokenizer)
+                sizes = np.diff(ids.offsets.to_numpy()).astype(np.int64)
+                starts = before + np.cumsum(sizes) - sizes
+                before += int(sizes.sum())
+                yield pa.record_batch(
+                    [few["doc_id"], pa.array(np.full(len(sizes), part, np.int32)), pa.array(starts), pa.array(sizes), ids],
+                    ["doc_id", "part", "local_start", "n_tokens", "ids"],
+                )
+
+    id_type = ordered.schema["doc_id"].dataType.simpleString()
+    placed = ordered.mapInArrow(encode, f"doc_id {id_type}, part int, local_start long, n_tokens long, ids array<int>")
     (
         placed.write.option("parquet.enable.dictionary", "true")
         .option("parquet.dictionary.page.size", str(1 << 20))
