@@ -2,7 +2,7 @@
 
 Fingerprints are 64-bit polynomial sums, so the fingerprint of any run of
 bytes or words comes from two entries of one prefix sum.  Everything works on
-whole texts; batches are processed in pieces of a megabyte to bound memory.
+whole texts; batches are processed in pieces of bounded size.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sparkseries.sources.workspace import new_run_dir, write_table
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 128 << 10
 _BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F  # odd, so they have inverses modulo 2**64
 
 # Bytes that separate words written with white space: U+0020 and U+0009 to U+000D.
@@ -108,7 +108,7 @@ def text_bytes(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def words_of(text: pa.Array, separators: np.ndarray, fold_case: bool = False) -> Iterator[Words]:
-    """Words of each text between ``separators`` (a table of 256 flags), a megabyte of texts at a time."""
+    """Words of each text between ``separators`` (a table of 256 flags), ``PIECE_BYTES`` of texts at a time."""
     if not len(text):
         return
     data, offsets = text_bytes(text)
