@@ -5,7 +5,7 @@ A document holds optional ``table_desc {name, title, desc}``, optional
 ``default_links`` and ``links``), and required ``content.cells`` (a list of
 rows) with optional ``default_links`` and ``links``.  Cells are parsed as
 variants, so ``1`` and ``"1"`` keep their types; flattened cells carry each
-value as JSON text.
+value as its JSON text, with numbers written as in the document.
 """
 
 from __future__ import annotations
@@ -27,6 +27,25 @@ LINK_KEYS = ("type", "context")
 CELLS_SCHEMA = "table_name string, part string, row_idx bigint, col_idx bigint, value string, link string"
 
 
+# What stands before the next number of a JSON text (whole strings, and all else but digits and minus signs), and that number.
+_NEXT_NUMBER = r'(\G[^"0-9\-]*+(?:"(?:[^"\\]|\\.)*+"[^"0-9\-]*+)*+)(-?[0-9][0-9.eE+\-]*+)'
+_KEPT_NUMBER = r'"\\u0001(-?[0-9][0-9.eE+\-]*+)"'
+
+
+def parse_exact(body: Column | str) -> Column:
+    """A valid JSON text as a variant that keeps the digits of its numbers.
+
+    A parsed number loses its form (``1.50`` becomes ``1.5``), so numbers are kept as
+    strings behind a U+0001.  :func:`json_text` writes them as they were.
+    """
+    return F.parse_json(F.regexp_replace(body, _NEXT_NUMBER, r'$1"\\u0001$2"'))
+
+
+def json_text(v: Column | str) -> Column:
+    """JSON text of a part of a variant from :func:`parse_exact`."""
+    return F.regexp_replace(F.to_json(v), _KEPT_NUMBER, "$1")
+
+
 def _get(v: Column, path: str, typ: str) -> Column:
     return F.try_variant_get(v, path, typ)
 
@@ -129,7 +148,7 @@ def accepted_documents(docs: DataFrame) -> DataFrame:
 
 
 def _json_or_null(v: Column) -> Column:
-    return F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string")).otherwise(F.to_json(v))
+    return F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string")).otherwise(json_text(v))
 
 
 def table_from_json(docs: DataFrame) -> DataFrame:
@@ -138,7 +157,7 @@ def table_from_json(docs: DataFrame) -> DataFrame:
     ``value`` is the cell's JSON text; ``link`` the JSON text of the link at
     the same position, else null.  Indexes start at 0.
     """
-    parsed = docs.select("table_name", F.parse_json("body").alias("v"))
+    parsed = docs.select("table_name", parse_exact("body").alias("v"))
     parts = []
     for part in HEADER_KEYS:
         data = _get(F.col("v"), f"$.headers.{part}.data", "array<variant>")
@@ -154,7 +173,7 @@ def table_from_json(docs: DataFrame) -> DataFrame:
                 F.lit(part).alias("part"),
                 (idx if part == "row" else null_idx).alias("row_idx"),
                 (idx if part == "col" else null_idx).alias("col_idx"),
-                F.to_json("cell").alias("value"),
+                json_text("cell").alias("value"),
                 link.alias("link"),
             )
         )
@@ -176,7 +195,7 @@ def table_from_json(docs: DataFrame) -> DataFrame:
             F.lit("content").alias("part"),
             F.col("r").cast("bigint").alias("row_idx"),
             F.col("c").cast("bigint").alias("col_idx"),
-            F.to_json("cell").alias("value"),
+            json_text("cell").alias("value"),
             link.alias("link"),
         )
     )
@@ -239,11 +258,11 @@ def _document_parts(docs: DataFrame) -> DataFrame:
     at least one cell, as flattening would give.  Everything stays in the
     document's row, so framing and extraction need no shuffle.
     """
-    parsed = docs.select("table_name", F.parse_json("body").alias("v"))
+    parsed = docs.select("table_name", parse_exact("body").alias("v"))
     named = F.filter(
         F.transform(
             _get(F.col("v"), "$.headers.col.data", "array<variant>"),
-            lambda h, k: F.struct(cell_text(F.to_json(h)).alias("name"), k.cast("bigint").alias("k")),
+            lambda h, k: F.struct(cell_text(json_text(h)).alias("name"), k.cast("bigint").alias("k")),
         ),
         lambda e: e["name"].isNotNull() & (e["name"] != "null"),
     )
@@ -270,8 +289,8 @@ def _document_parts(docs: DataFrame) -> DataFrame:
 
 def _frame_value(has_row: Column, rowh: Column, cs: Column, r: Column, k: Column) -> Column:
     """JSON text of framed column ``k`` in content row ``r`` (null past a short row)."""
-    return F.when(has_row & (k == 0), F.to_json(F.try_element_at(rowh, (r + 2).cast("int")))).otherwise(
-        F.to_json(F.try_element_at(cs, (k + 1 - F.when(has_row, 1).otherwise(0)).cast("int")))
+    return F.when(has_row & (k == 0), json_text(F.try_element_at(rowh, (r + 2).cast("int")))).otherwise(
+        json_text(F.try_element_at(cs, (k + 1 - F.when(has_row, 1).otherwise(0)).cast("int")))
     )
 
 
@@ -464,14 +483,14 @@ def table_list(stored: DataFrame, name: str | None = None, strict: bool = True)
     if name is not None:
         cond = F.col("table_name") == F.lit(name) if strict else F.col("table_name").rlike(name_pattern(name))
         stored = stored.where(cond)
-    parsed = stored.select("table_name", F.parse_json("body").alias("v"))
+    parsed = stored.select("table_name", parse_exact("body").alias("v"))
     header = _get(F.col("v"), "$.headers.col.data", "array<variant>")
     return parsed.select(
         "table_name",
         _get(F.col("v"), "$.table_desc.title", "string").alias("title"),
         _get(F.col("v"), "$.table_desc.desc", "string").alias("description"),
         F.array_size(_get(F.col("v"), "$.content.cells", "array<variant>")).cast("bigint").alias("n_rows"),
-        F.transform(header, lambda h: cell_text(F.to_json(h))).alias("col_names"),
+        F.transform(header, lambda h: cell_text(json_text(h))).alias("col_names"),
     )
 
 

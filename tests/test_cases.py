@@ -323,6 +323,31 @@ def test_validate_documents(spark, body, valid):
     assert (row.reason is None) is valid
 
 
+def test_cells_keep_their_json_text(spark):
+    numbers = ["-2.0", "1.50", "1e3", "1", "1.0", "-0", "12345678901234567890.10", "1E-7"]
+    others = ['"1"', "null", "true", '"a \\"-2.0\\" b"', '"\\\\"', '"é 7"', '{"k-1":[1.0,"2.0"]}']
+    cells = numbers + others + ['""', "7"]
+    header = ", ".join(f'"c{i}"' for i in range(len(cells)))
+    body = '{"content": {"cells": [[%s], ["x" , 1.0 ]]}, "headers": {"col": {"data": [%s]}}}' % (" , ".join(cells), header)
+    table = spark.createDataFrame([("t", body)], "table_name string, body string")
+    flat = docs.table_from_json(table).where("part = 'content' AND row_idx = 0").orderBy("col_idx")
+    assert [r.value for r in flat.collect()] == cells
+    framed = docs.frame_documents(table).where("row_idx = 0").collect()
+    assert {r.col_name: r.value for r in framed} == {f"c{i}": c for i, c in enumerate(cells)}
+    keys = '{"content": {"cells": [[1, "a"], [1.0, 2.50], ["x", 0]]}, "headers": {"col": {"data": ["id", "v"]}}}'
+    rows, repeated = docs.extract_documents(spark.createDataFrame([("t", keys)], "table_name string, body string"), "id")
+    assert sorted((r.obs_id, r.value) for r in rows.collect()) == [("1", '"a"'), ("1.0", "2.50"), ("x", "0")]
+    assert repeated.count() == 0
+
+
+def test_long_documents_of_text_and_numbers(spark):
+    row = '["%s", %s]' % ("text " * 50, "1.0, " * 400 + '"x"')
+    body = '{"content": {"cells": [%s]}}' % ", ".join([row] * 400 + ['["a", "b"]'] * 20_000)
+    table = spark.createDataFrame([("t", body)], "table_name string, body string")
+    values = docs.table_from_json(table).groupBy("value").count().collect()
+    assert {r["value"]: r["count"] for r in values if r["count"] != 400} == {"1.0": 160_000, '"a"': 20_000, '"b"': 20_000}
+
+
 def test_validate_reports_unparsable(spark):
     df = spark.createDataFrame([("t", '{"content": {"cells": [[1, 2')], "table_name string, body string")
     assert docs.table_validate(df).collect()[0].reason == "unparsable"
@@ -331,11 +356,11 @@ def test_validate_reports_unparsable(spark):
 def test_names_and_epochs(spark):
     # Made-up names covering each rule; tab is allowed, only U+0020 is refused.
     batch = spark.createDataFrame(
-        [("azerty", 123, 1), ("a", -123, 2), ("", None, 3), ("with space", 0, 4), ("tab\there", 5, 5), (None, 6, 6)],
+        [("oil_temp", 8600, 1), ("q", -7, 2), ("", None, 3), ("with space", 0, 4), ("tab\there", 5, 5), (None, 6, 6)],
         "fid string, ts_ms bigint, seq bigint",
     )
     names = {r.fid: r.reason for r in val.validate_names(batch).collect()}
-    assert names == {"azerty": None, "a": "too_short", "": "too_short", "with space": "space", "tab\there": None, None: "missing"}
+    assert names == {"oil_temp": None, "q": "too_short", "": "too_short", "with space": "space", "tab\there": None, None: "missing"}
     epochs = {r.seq: r.valid for r in val.validate_epochs(batch).collect()}
     assert epochs == {1: True, 2: False, 3: False, 4: True, 5: True, 6: True}
 
