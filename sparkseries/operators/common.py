@@ -11,8 +11,6 @@ from sparkseries.sources.workspace import new_run_dir, write_table
 STORED_SEQ = -(2**63)
 # Target rows per slice for jobs that must order the rows of one series or group.
 SLICE_ROWS = 1_000_000
-# Evenly spaced ranks of a series at which its slices can be cut.
-SLICE_RANKS = 1_000
 
 
 class NotFoundError(LookupError):
@@ -67,23 +65,20 @@ def index_within(df: DataFrame, group_cols: list[str], order_cols: list[str | Co
 def time_slices(points: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Add ``slice``: consecutive time ranges of a series that hold about ``slice_rows`` points each.
 
-    Series with more points are cut at quantiles of their times, so bursts and
-    far outliers do not fill a slice.  All points of one time share a slice.
-    Quantiles are approximate and may differ between runs; they are written
-    once, so every use of the result sees the same slices.  A series has at
-    most ``SLICE_RANKS`` slices; beyond that they grow with it.
+    Series with more points are range-partitioned by series and time, each partition
+    being a slice, and written once, so every use of the result sees the same
+    slices.  All points of one time share a slice.  Other series are one slice.
     """
     counts = points.groupBy("tsuid").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > slice_rows)
-    ranks = [i / SLICE_RANKS for i in range(1, SLICE_RANKS)]
-    times = points.join(counts, "tsuid").groupBy("tsuid").agg(
-        F.first("_n").alias("_n"), F.percentile_approx("ts_ms", ranks, 10 * SLICE_RANKS).alias("_t")
-    )
-    step = F.greatest(F.lit(1), F.floor(F.lit(SLICE_RANKS * slice_rows) / F.col("_n"))).cast("int")
-    cuts = times.select("tsuid", F.array_distinct(F.filter("_t", lambda t, i: (i + 1) % step == 0)).alias("_cuts"))
-    cuts = write_table(cuts, new_run_dir(points.sparkSession, "slice-cuts"))
-    passed = F.size(F.filter("_cuts", lambda t: t < F.col("ts_ms")))
-    place = F.when(F.col("_cuts").isNull(), 0).otherwise(passed).cast("bigint")
-    return points.join(cuts, "tsuid", "left").withColumn("slice", place).drop("_cuts")
+    long_series = write_table(counts, new_run_dir(points.sparkSession, "long-series"))
+    total = long_series.agg(F.sum("_n")).first()[0]
+    whole = F.lit(0).cast("bigint")
+    if total is None:
+        return points.withColumn("slice", whole)
+    long_series = long_series.select("tsuid")
+    cut = points.join(long_series, "tsuid", "left_semi").repartitionByRange(-(-total // slice_rows), "tsuid", "ts_ms")
+    cut = write_table(cut.withColumn("slice", F.spark_partition_id().cast("bigint")), new_run_dir(points.sparkSession, "slices"))
+    return points.join(long_series, "tsuid", "left_anti").withColumn("slice", whole).unionByName(cut)
 
 
 def distinct_points(points: DataFrame) -> DataFrame:

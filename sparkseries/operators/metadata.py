@@ -138,6 +138,20 @@ def md_import(metadata: DataFrame, requests: DataFrame) -> tuple[DataFrame, Data
     return md_upsert(metadata, latest_lines(ok)), bad.select("line", *KEY, "reason")
 
 
+def md_import_strict(metadata: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert request lines all or nothing per series; return ``(metadata_after, rejected)``.
+
+    One bad line refuses all lines of its series, whose stored entries stay as they
+    are.  ``rejected`` holds every refused line: the bad ones with their own
+    reason, the others with ``series_refused``.
+    """
+    ok, bad = split_requests(requests)
+    failed = bad.select("tsuid").distinct()
+    refused = ok.join(failed, "tsuid", "left_semi").withColumn("reason", F.lit("series_refused"))
+    rejected = bad.select("line", *KEY, "reason").unionByName(refused.select("line", *KEY, "reason"))
+    return md_upsert(metadata, latest_lines(ok.join(failed, "tsuid", "left_anti"))), rejected
+
+
 def md_delete(metadata: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Remove entries by key; keys not present come back as ``not_found``."""
     k = keys.select(*KEY).distinct()

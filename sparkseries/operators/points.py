@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from sparkseries.functions.numbers import parse_integer
+from sparkseries.functions.numbers import DIGITS_PATTERN, parse_integer, strip_ws
 from sparkseries.functions.timeconv import DAY_MS, utc_year
 from sparkseries.operators.common import (
     SLICE_ROWS,
@@ -20,6 +20,7 @@ from sparkseries.operators.common import (
     distinct_points,
     time_slices,
 )
+from sparkseries.sources.workspace import new_run_dir, write_table
 
 HOUR_MS = 3_600_000
 START_NAME = "sys_start_date"
@@ -97,6 +98,34 @@ def series_stats(points: DataFrame) -> DataFrame:
     )
 
 
+def stale_summaries(series: DataFrame, metadata: DataFrame, points: DataFrame) -> DataFrame:
+    """Registered series whose stored start, end or count differs from their points or is missing.
+
+    ``nb_missed`` counts the times outside the stored dates, or all of them if a
+    date is missing.  Stored values of any type count if they are digits of a 64-bit integer
+    once trimmed.  Times are tested one by one and only counted per series, so no
+    series has to fit in a task.
+    """
+    text = strip_ws("value")
+    number = F.when(text.rlike(DIGITS_PATTERN), text.try_cast("bigint"))
+    named = {START_NAME: "stored_start_ms", END_NAME: "stored_end_ms", COUNT_NAME: "stored_nb_points"}
+    entries = metadata.where(F.col("name").isin(*named)).groupBy("tsuid")
+    stored = entries.agg(*(F.max(F.when(F.col("name") == n, number)).alias(c) for n, c in named.items()))
+    known = series.select("tsuid").join(stored, "tsuid", "left")
+    times = points.select("tsuid", "ts_ms").dropDuplicates().join(known, "tsuid")
+    within = F.coalesce(F.col("ts_ms").between(F.col("stored_start_ms"), F.col("stored_end_ms")), F.lit(False))
+    compared = times.groupBy("tsuid", *named.values()).agg(
+        F.min("ts_ms").alias("start_ms"),
+        F.max("ts_ms").alias("end_ms"),
+        F.count(F.lit(1)).alias("nb_points"),
+        F.count_if(~within).alias("nb_missed"),
+    )
+    fits = F.lit(True)
+    for c in named.values():
+        fits = fits & F.col(c).eqNullSafe(F.col(c.removeprefix("stored_")))
+    return compared.where(~fits)
+
+
 def summary_rows(stats: DataFrame) -> DataFrame:
     """Summary metadata rows (start, end, count) from ``series_stats`` output."""
     entries = F.array(
@@ -152,13 +181,13 @@ def ts_to_arrays(points: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     return joined.select("tsuid", F.flatten(F.transform("chunks", lambda c: c["chunk"])).alias("data"))
 
 
-def ts_slope(points: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Slope per millisecond between consecutive points, stamped at the earlier one.
+def next_points(points: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Each series' distinct times with the next one: ``tsuid, ts_ms, value, next_ms, next_value``.
 
-    Repeated times keep their highest value.  The window runs per (series,
-    time slice), with slices sized by row count; the last point of a slice is
-    paired with the first point of the next non-empty slice of the same
-    series, found from a small per-slice table.
+    Repeated times keep their highest value; the last time of a series has
+    nulls.  The window runs per (series, time slice), with slices sized by row
+    count; the last point of a slice is paired with the first point of the next
+    slice of the same series, found from a small per-slice table.
     """
     # Slices are cut on the raw points and repeats collapse after the shuffle
     # on (tsuid, slice): every repeat of a time lies in one slice, so the
@@ -176,11 +205,46 @@ def ts_slope(points: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     )
     joined = inner.join(nexts, ["tsuid", "slice"], "left")
     last_in_slice = F.col("t2").isNull()
-    t2 = F.when(last_in_slice, F.col("nt")).otherwise(F.col("t2"))
-    v2 = F.when(last_in_slice, F.col("nv")).otherwise(F.col("v2"))
-    paired = joined.select("tsuid", "ts_ms", "value", t2.alias("t2"), v2.alias("v2")).where(F.col("t2").isNotNull())
-    return paired.select(
-        "tsuid", "ts_ms", ((F.col("v2") - F.col("value")) / (F.col("t2") - F.col("ts_ms"))).alias("slope")
+    return joined.select(
+        "tsuid",
+        "ts_ms",
+        "value",
+        F.when(last_in_slice, F.col("nt")).otherwise(F.col("t2")).alias("next_ms"),
+        F.when(last_in_slice, F.col("nv")).otherwise(F.col("v2")).alias("next_value"),
+    )
+
+
+def ts_slope(points: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Slope per millisecond between consecutive points, stamped at the earlier one.
+
+    Repeated times keep their highest value.
+    """
+    rise = (F.col("next_value") - F.col("value")) / (F.col("next_ms") - F.col("ts_ms"))
+    return next_points(points, slice_rows).where(F.col("next_ms").isNotNull()).select("tsuid", "ts_ms", rise.alias("slope"))
+
+
+def ts_gaps(points: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Stretches of two or more usual steps without a point, one row each.
+
+    A series' usual step is the most frequent difference between neighbouring
+    times, the smallest of equally frequent ones.  ``gap_start_ms`` and
+    ``gap_end_ms`` are the times around the gap, and ``nb_missing`` the points that
+    would fill it.  Values do not matter.
+    """
+    times = points.select("tsuid", "ts_ms", F.lit(0.0).alias("value"))
+    steps = next_points(times, slice_rows).where(F.col("next_ms").isNotNull())
+    steps = steps.select("tsuid", "ts_ms", "next_ms", (F.col("next_ms") - F.col("ts_ms")).alias("step"))
+    # The usual step is known only after all differences are counted: keep them for the second use.
+    steps = write_table(steps, new_run_dir(points.sparkSession, "time-steps"))
+    counts = steps.groupBy("tsuid", "step").agg(F.count(F.lit(1)).alias("n"))
+    usual = counts.groupBy("tsuid").agg(F.max_by("step", F.struct("n", -F.col("step"))).alias("step_ms"))
+    gaps = steps.join(usual, "tsuid").where(F.col("step") >= 2 * F.col("step_ms"))
+    return gaps.select(
+        "tsuid",
+        F.col("ts_ms").alias("gap_start_ms"),
+        F.col("next_ms").alias("gap_end_ms"),
+        "step_ms",
+        F.expr("step div step_ms - 1").alias("nb_missing"),
     )
 
 

@@ -134,6 +134,12 @@ def import_metadata_file(spark: SparkSession, root: str, path: str | None = None
     return _metadata_job(spark, "md-import", after, rejected.withColumn("status", F.lit("invalid")))
 
 
+def import_metadata_strict(spark: SparkSession, root: str) -> DataFrame:
+    """Bulk import that saves the lines of a series only if all of them are valid; reports every refused line."""
+    after, rejected = md.md_import_strict(_t(spark, root, "metadata"), _t(spark, root, "md_import"))
+    return _metadata_job(spark, "md-import-strict", after, rejected)
+
+
 def delete_metadata(spark: SparkSession, root: str) -> DataFrame:
     """Remove every key that has a delete among the pending edits."""
     keys = _t(spark, root, "md_changes").where(F.col("deleted")).select("tsuid", "name")
@@ -180,15 +186,13 @@ def rebuild_series_summaries(spark: SparkSession, root: str) -> DataFrame:
     return write_table(after, f"{run}/metadata")
 
 
-def save_batch(spark: SparkSession, root: str, batch: DataFrame, run: str) -> DataFrame:
-    """Save a batch of named points into the store read from ``root``; write under ``run``.
+def save_points(spark: SparkSession, root: str, batch: DataFrame, run: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Validate a batch of named points, register its new series and merge its points; write under ``run``.
 
     Rows with a bad name, a negative time or no value are quarantined.  New
     names are registered with ``tsuid = md5(fid)``.  Points merge into the
-    stored ones (the batch wins; highest seq, then highest value, within it),
-    summaries of touched series are refreshed from all their points, and
-    derived series inherit their parent's metadata.  Returns the stored
-    points after the save.
+    stored ones (the batch wins; highest seq, then highest value, within it).
+    Returns ``(accepted, series_after, points_after)``; accepted rows carry their ``tsuid``.
     """
     series = _t(spark, root, "series")
     checked = validate_points(batch)
@@ -197,15 +201,43 @@ def save_batch(spark: SparkSession, root: str, batch: DataFrame, run: str) -> Da
     fresh = accepted.join(series.select("fid"), "fid", "left_anti")
     created = sr.new_series_from_batch(fresh)
     series_after = write_table(series.unionByName(created), f"{run}/series")
-    ids = series_after.select("fid", "tsuid")
-    incoming = accepted.join(ids, "fid").select("tsuid", "ts_ms", "value", "seq")
-    points_after = write_table(merge_points(_t(spark, root, "points"), incoming), f"{run}/points")
-    summarized = upsert_summaries(_t(spark, root, "metadata"), points_after, incoming)
+    accepted = accepted.join(series_after.select("fid", "tsuid"), "fid")
+    points_after = write_table(merge_points(_t(spark, root, "points"), accepted), f"{run}/points")
+    return accepted, series_after, points_after
+
+
+def save_batch(spark: SparkSession, root: str, batch: DataFrame, run: str) -> DataFrame:
+    """Save a batch of named points into the store read from ``root``; write under ``run``.
+
+    After :func:`save_points`, summaries of touched series are refreshed from all
+    their points, and derived series inherit their parent's metadata.  Returns
+    the stored points after the save.
+    """
+    accepted, series_after, points_after = save_points(spark, root, batch, run)
+    summarized = upsert_summaries(_t(spark, root, "metadata"), points_after, accepted)
     pairs = _parent_pairs(accepted, series_after)
     write_table(md.md_inherit(summarized, pairs), f"{run}/metadata")
     return points_after
 
 
+def partial_import_points(spark: SparkSession, root: str) -> DataFrame:
+    """Save the incoming batch as one part of a longer import; returns the metadata after it.
+
+    Series that were registered before keep their summaries as they are, stale
+    or missing, so their older points are not read again for every part; a
+    rebuild after the last part brings them up to date.  New series get theirs.
+    Derived series inherit from the first of their parents by name.
+    """
+    run = new_run_dir(spark, "partial-import")
+    series, metadata = _t(spark, root, "series"), _t(spark, root, "metadata")
+    accepted, series_after, points_after = save_points(spark, root, _t(spark, root, "point_batch"), run)
+    new = series_after.join(series.select("tsuid"), "tsuid", "left_anti")
+    parents = series.select(F.col("fid").alias("parent_fid"), F.col("tsuid").alias("parent_tsuid"))
+    derived = accepted.select(F.col("tsuid").alias("child_tsuid"), "parent_fid").distinct().join(parents, "parent_fid")
+    pairs = derived.groupBy("child_tsuid").agg(F.min_by("parent_tsuid", "parent_fid").alias("parent_tsuid"))
+    return write_table(upsert_summaries(md.md_inherit(metadata, pairs), points_after, new), f"{run}/metadata")
+
+
 def ingest_point_batch(spark: SparkSession, root: str) -> DataFrame:
     """Save the store's incoming batch: validate, register, merge, summarize, inherit."""
     return save_batch(spark, root, _t(spark, root, "point_batch"), new_run_dir(spark, "ingest"))

@@ -16,11 +16,7 @@ from sparkseries.operators import points as pt
 from sparkseries.operators import results as res
 from sparkseries.operators import series as sr
 from sparkseries.operators import validate as val
-from sparkseries.operators.common import (
-    InvalidArgumentError,
-    count_distinct_times,
-    distinct_points,
-)
+from sparkseries.operators.common import InvalidArgumentError
 from sparkseries.operators.jsonio import ts_import_json
 from sparkseries.sources.tables import read_table
 from sparkseries.sources.workspace import new_run_dir, write_table
@@ -360,10 +356,23 @@ def late_point_report(spark: SparkSession, root: str, max_delay_ms: int = 3_600_
     )
 
 
-def count_distinct_points(points: DataFrame) -> DataFrame:
-    """Distinct point times per tsuid."""
-    return count_distinct_times(points, ["tsuid"])
+def series_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Holes in every stored series, measured against its usual sampling step."""
+    return pt.ts_gaps(_t(spark, root, "points"))
 
 
-def distinct_stored_points(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_points(_t(spark, root, "points"))
+def stale_summary_report(spark: SparkSession, root: str) -> DataFrame:
+    """Series whose stored summary does not fit their points, and the points that reads between its dates miss."""
+    return pt.stale_summaries(_t(spark, root, "series"), _t(spark, root, "metadata"), _t(spark, root, "points"))
+
+
+def dataset_points_by_year_and_metric(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct points per dataset, UTC year and metric, each member series counted once.
+
+    Members that are not registered have a null metric.
+    """
+    per_year = pt.ts_count_yearly(_t(spark, root, "points"))
+    members = _t(spark, root, "members").select("dataset", "tsuid").distinct()
+    metrics = _t(spark, root, "series").select("tsuid", "metric")
+    joined = members.join(per_year, "tsuid").join(metrics, "tsuid", "left")
+    return joined.groupBy("dataset", "year", "metric").agg(F.sum("nb_points").alias("nb_points"))
