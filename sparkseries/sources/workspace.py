@@ -51,3 +51,12 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     if not files.exists(place):
         return None
     return "folder" if files.getFileStatus(place).isDirectory() else "file"
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in the folder ``path``, sorted; none if it does not exist."""
+    if path_kind(spark, path) != "folder":
+        return []
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in files.listStatus(place))

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkseries.functions.checks import valid_name
+from sparkseries.functions.timeconv import DAY_MS, epoch_ms
 from sparkseries.operators.validate import validate_points
 from sparkseries.plans.changes import save_batch
 from sparkseries.sources.tables import POINT_BATCH, table_path
 from sparkseries.sources.workspace import new_run_dir, path_kind
+from sparkseries.streaming.change_log import latest_rows, log_changes
 
 
 def _land(landing: str, quarantine: str):
@@ -85,13 +87,8 @@ def stream_ingest_points(spark: SparkSession, root: str, run: str | None = None)
     return save_batch(spark, root, landed_rows(spark, run), f"{run}/store")
 
 
-def _summary_sink(out: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{out}/batch_id={batch_id}"
-        )
-
-    return write
+def valid_rows(stream: DataFrame) -> DataFrame:
+    return stream.where(valid_name("fid") & (F.col("ts_ms") >= 0) & F.col("value").isNotNull())
 
 
 def start_summary_streams(stream: DataFrame, run: str):
@@ -100,10 +97,10 @@ def start_summary_streams(stream: DataFrame, run: str):
     One keeps the distinct (fid, ts_ms) keys and aggregates them per fid:
     the de-duplication state is spread over tasks by (fid, ts_ms), and the
     per-fid aggregate is pre-combined map-side.  The other keeps the latest
-    receive time per fid over all rows, repeats included.  Both write their
-    changed rows per micro-batch in update mode.
+    receive time per fid over all rows, repeats included.  Both log their
+    changed rows per micro-batch.
     """
-    rows = stream.where(valid_name("fid") & (F.col("ts_ms") >= 0) & F.col("value").isNotNull())
+    rows = valid_rows(stream)
     times = (
         rows.select("fid", "ts_ms")
         .dropDuplicates(["fid", "ts_ms"])
@@ -111,24 +108,7 @@ def start_summary_streams(stream: DataFrame, run: str):
         .agg(F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"), F.count(F.lit(1)).alias("nb_points"))
     )
     recv = rows.groupBy("fid").agg(F.max("recv_ts").alias("last_recv"))
-    queries = []
-    for name, df in (("times", times), ("recv", recv)):
-        q = (
-            df.writeStream.outputMode("update")
-            .foreachBatch(_summary_sink(f"{run}/{name}"))
-            .option("checkpointLocation", f"{run}/checkpoints/{name}")
-            .trigger(availableNow=True)
-            .start()
-        )
-        queries.append(q)
-    return queries
-
-
-def latest_rows(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """Latest row per key from an update-mode changelog folder."""
-    log = spark.read.parquet(path)
-    w = Window.partitionBy(key).orderBy(F.desc("batch_id"))
-    return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch_id")
+    return [log_changes(times, run, "times", ["fid"]), log_changes(recv, run, "recv", ["fid"])]
 
 
 def stream_series_summary(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
@@ -136,10 +116,54 @@ def stream_series_summary(spark: SparkSession, root: str, run: str | None = None
     run = run or new_run_dir(spark, "stream-summary")
     for q in start_summary_streams(incoming_stream(spark, root), run):
         q.awaitTermination()
-    if path_kind(spark, f"{run}/times") is None:  # the stream had no rows
+    times = latest_rows(spark, f"{run}/times", "fid")
+    recv = latest_rows(spark, f"{run}/recv", "fid")
+    if times is None or recv is None:  # the stream had no rows
         return spark.createDataFrame(
             [], "fid string, first_ms bigint, last_ms bigint, nb_points bigint, last_recv timestamp_ntz"
         )
-    times = latest_rows(spark, f"{run}/times", "fid")
-    recv = latest_rows(spark, f"{run}/recv", "fid")
     return times.join(recv, "fid").select("fid", "first_ms", "last_ms", "nb_points", "last_recv")
+
+
+def start_history_streams(stream: DataFrame, run: str):
+    """Start the two streams behind :func:`stream_summary_history`; returns both queries.
+
+    One keeps the first day on which each (fid, ts_ms) was received, the other
+    the range of times received per fid and day.
+    """
+    rows = valid_rows(stream).select("fid", "ts_ms", F.floor(epoch_ms(stream, "recv_ts") / DAY_MS).alias("day"))
+    seen = rows.groupBy("fid", "ts_ms").agg(F.min("day").alias("day"))
+    daily = rows.groupBy("fid", "day").agg(F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"))
+    return [log_changes(seen, run, "seen", ["fid", "ts_ms"]), log_changes(daily, run, "daily", ["fid", "day"])]
+
+
+def stream_summary_history(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """What was known of each valid fid at the end of every UTC day on which it received points.
+
+    ``first_ms``, ``last_ms`` and ``nb_points`` cover all rows received until then,
+    ``nb_new`` the times that no earlier day had received.  Rows that arrive out of
+    order correct their own day and all later ones.
+    """
+    run = run or new_run_dir(spark, "stream-history")
+    for q in start_history_streams(incoming_stream(spark, root), run):
+        q.awaitTermination()
+    return read_history(spark, run)
+
+
+def read_history(spark: SparkSession, run: str) -> DataFrame:
+    """The history as far as the streams of ``run`` have come."""
+    seen = latest_rows(spark, f"{run}/seen", "fid", "ts_ms")
+    daily = latest_rows(spark, f"{run}/daily", "fid", "day")
+    if seen is None or daily is None:  # the stream had no rows
+        return spark.createDataFrame([], "fid string, day_ms bigint, first_ms bigint, last_ms bigint, nb_points bigint, nb_new bigint")
+    new = seen.groupBy("fid", "day").agg(F.count(F.lit(1)).alias("nb_new"))
+    days = daily.join(new, ["fid", "day"], "left").withColumn("nb_new", F.coalesce("nb_new", F.lit(0)).cast("bigint"))
+    until = Window.partitionBy("fid").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select(
+        "fid",
+        (F.col("day") * DAY_MS).cast("bigint").alias("day_ms"),
+        F.min("first_ms").over(until).alias("first_ms"),
+        F.max("last_ms").over(until).alias("last_ms"),
+        F.sum("nb_new").over(until).alias("nb_points"),
+        "nb_new",
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkseries.functions.checks import valid_name
 from sparkseries.functions.numbers import integral_long
+from sparkseries.functions.timeconv import epoch_ms
 from sparkseries.operators import datasets as ds
 from sparkseries.operators import documents as docs
 from sparkseries.operators import jsonio
@@ -267,6 +268,19 @@ def test_count_yearly_ignores_session_zone(spark):
     spark.conf.unset("spark.sql.session.timeZone")
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_wall_clock_times_ignore_the_session_zone(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        times = {"2023-07-01 00:00:00.123999": 1688169600123, "2023-03-12 02:30:00": 1678588200000, "1969-12-31 23:59:59.5": -500}
+        for text, ms in times.items():
+            df = spark.sql(f"SELECT TIMESTAMP_NTZ'{text}' AS t")
+            assert df.select(epoch_ms(df, "t")).first()[0] == ms
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_import_tags_are_utc_wall_clock(spark):
     import datetime as dt
 

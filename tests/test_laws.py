@@ -18,7 +18,7 @@ from sparkseries.operators.common import merge_points
 from sparkseries.plans import apply, changes, reads
 from sparkseries.sources.tables import read_table
 from sparkseries.sources.workspace import new_run_dir
-from sparkseries.streaming import ingest
+from sparkseries.streaming import change_log, ingest
 
 
 @pytest.fixture(scope="module")
@@ -109,6 +109,29 @@ def test_stream_summary_survives_restart(spark, odd):
     assert diff(got.collect(), want.collect()) == ""
 
 
+def test_change_log_reads_stay_bounded(spark, odd):
+    """Eight small batches with a restart after each: the state is one snapshot and the batches of one chapter."""
+    src, files = _split_batch(odd, 8)
+    run = new_run_dir(spark, "log-restart")
+    for i, (path, part) in enumerate(files):
+        pq.write_table(part, path)
+        counts = ingest.batch_stream(spark, src).groupBy("fid").agg(F.count("*").alias("n"), F.max("seq").alias("last"))
+        change_log.log_changes(counts, run, "counts", ["fid"], chapter_batches=3).awaitTermination()
+        assert len(change_log.current_folders(spark, f"{run}/counts")) <= 4
+    want = read_table(spark, odd, "point_batch").groupBy("fid").agg(F.count("*").alias("n"), F.max("seq").alias("last"))
+    assert diff(change_log.latest_rows(spark, f"{run}/counts", "fid").collect(), want.collect()) == ""
+
+
+def test_stream_history_survives_restart(spark, odd):
+    src, files = _split_batch(odd, 3)
+    run = new_run_dir(spark, "history-restart")
+    for path, part in reversed(files):  # the latest rows arrive first
+        pq.write_table(part, path)
+        for q in ingest.start_history_streams(ingest.batch_stream(spark, src), run):
+            q.awaitTermination()
+    assert diff(ingest.read_history(spark, run).collect(), ingest.stream_summary_history(spark, odd).collect()) == ""
+
+
 def test_quantiles_within_rank_bound(spark, odd):
     got = {r.metric: r for r in reads.value_quantiles(spark, odd).collect()}
     p = read_table(spark, odd, "points").dropDuplicates().join(read_table(spark, odd, "series").select("tsuid", "metric"), "tsuid")
