@@ -28,9 +28,10 @@ from sparkseries.sources.workspace import new_run_dir, write_table
 
 LEAST_COUNT = 30
 MOST_PHRASES = 2000
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 4 << 20
 SLICE_ROWS = 256
-OUTPUT_ROWS = 1 << 18
+OUTPUT_ROWS = 1 << 17
+TESTED_ROWS = 1 << 15
 PHRASE = ["first", "second"]  # the packed words
 
 
@@ -52,7 +53,7 @@ def encode_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
             shard += 1
             return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["shard", "lang", "words", "counts", "text"])
 
-        for b in batches:
+        for b in filter(len, batches):
             for at in range(0, b.num_rows, SLICE_ROWS):
                 few = b.slice(at, SLICE_ROWS)
                 for lang in few["lang"].unique():
@@ -61,6 +62,7 @@ def encode_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
                     size[lang.as_py()] = size.get(lang.as_py(), 0) + texts.nbytes
                 while size and (max(size.values()) >= shard_bytes or sum(size.values()) >= 4 * shard_bytes):
                     yield flush(max(size, key=size.get))
+            del b, few, texts  # free this batch before the next one is read
         for lang in list(held):
             yield flush(lang)
 
@@ -72,21 +74,25 @@ def build_indexes(shards: DataFrame, words: DataFrame) -> DataFrame:
     """``names, text, sorted``: the index of each shard over its frequent words, numbered alike in all shards."""
     known = words.groupBy("shard").agg(F.collect_list("place").alias("places"), F.collect_list("word_id").alias("ids"))
 
+    def index(places: pa.Array, ids: pa.Array, text: pa.Scalar) -> pa.RecordBatch:
+        places, ids = places.values.to_numpy(), ids.values.to_numpy()
+        local = np.zeros(int(places.max()) + 2, np.int32)
+        local[places + 1] = np.arange(1, len(places) + 1)
+        text = np.frombuffer(text.as_buffer(), np.int32)
+        text = np.where(text < len(local), local[np.minimum(text, len(local) - 1)], 0)
+        # Words without a neighbour are in no phrase, and one 0 is enough between two pieces.
+        keep = np.zeros(len(text), bool)
+        keep[1:-1] = (text[1:-1] > 0) & ((text[:-2] > 0) | (text[2:] > 0))
+        keep[1:] |= keep[:-1]
+        text = np.concatenate([np.zeros(1, np.int32), text[keep], np.zeros(DEPTH, np.int32)])
+        row = [np.append(0, ids).tobytes(), text.tobytes(), suffix_order(text).tobytes()]
+        return pa.record_batch([pa.array([x], pa.binary()) for x in row], ["names", "text", "sorted"])
+
     def build(batches):
         for b in batches:
-            for places, ids, text in zip(b["places"], b["ids"], b["text"]):
-                places, ids = places.values.to_numpy(), ids.values.to_numpy()
-                local = np.zeros(int(places.max()) + 2, np.int32)
-                local[places + 1] = np.arange(1, len(places) + 1)
-                text = np.frombuffer(text.as_buffer(), np.int32)
-                text = np.where(text < len(local), local[np.minimum(text, len(local) - 1)], 0)
-                # Words without a neighbour are in no phrase, and one 0 is enough between two pieces.
-                keep = np.zeros(len(text), bool)
-                keep[1:-1] = (text[1:-1] > 0) & ((text[:-2] > 0) | (text[2:] > 0))
-                keep[1:] |= keep[:-1]
-                text = np.concatenate([np.zeros(1, np.int32), text[keep], np.zeros(DEPTH, np.int32)])
-                row = [np.append(0, ids).tobytes(), text.tobytes(), suffix_order(text).tobytes()]
-                yield pa.record_batch([pa.array([x], pa.binary()) for x in row], ["names", "text", "sorted"])
+            for i in range(len(b)):
+                yield index(b["places"][i], b["ids"][i], b["text"][i])
+            del b
 
     joined = shards.select("shard", "text").join(known, "shard").select("places", "ids", "text")
     return write_table(joined.mapInArrow(build, "names binary, text binary, sorted binary"), new_run_dir(shards.sparkSession, "phrase-index"))
@@ -108,15 +114,28 @@ def hash_filter(phrases: DataFrame) -> BlockedBloom:
 
 def count_phrases(indexes: DataFrame, size: int, filters: list[BlockedBloom], least: int) -> DataFrame:
     """``first, second, f``: phrases of ``size`` words that stand ``least`` times or more in all shards together."""
-    frequent = [lambda a, b, f=f: f.may_hold(phrase_hash(a, b)) for f in filters]
+
+    def tested(known: BlockedBloom):
+        def test(first, second):
+            parts = range(0, len(first), TESTED_ROWS)
+            hashes = (phrase_hash(first[i : i + TESTED_ROWS], second[i : i + TESTED_ROWS]) for i in parts)
+            return np.concatenate([np.zeros(0, bool), *map(known.may_hold, hashes)])
+
+        return test
+
+    frequent = [tested(f) for f in filters]
+
+    def phrases_of(row: list[pa.Scalar]):
+        names, text, order = (np.frombuffer(x.as_buffer(), t) for x, t in zip(row, (np.int64, np.int32, np.int32)))
+        columns = PhraseIndex(text, names, order).phrases(size, frequent)
+        for at in range(0, len(columns[0]), OUTPUT_ROWS):
+            yield pa.record_batch([pa.array(c[at : at + OUTPUT_ROWS]) for c in columns], [*PHRASE, "n"])
 
     def listed(batches):
         for b in batches:
-            for row in zip(b["names"], b["text"], b["sorted"]):
-                names, text, order = (np.frombuffer(x.as_buffer(), t) for x, t in zip(row, (np.int64, np.int32, np.int32)))
-                columns = PhraseIndex(text, names, order).phrases(size, frequent)
-                for at in range(0, len(columns[0]), OUTPUT_ROWS):
-                    yield pa.record_batch([pa.array(c[at : at + OUTPUT_ROWS]) for c in columns], [*PHRASE, "n"])
+            for i in range(len(b)):
+                yield from phrases_of([b[c][i] for c in ("names", "text", "sorted")])
+            del b
 
     counts = indexes.mapInArrow(listed, "first long, second long, n long").groupBy(PHRASE).agg(F.sum("n").alias("f"))
     return write_table(counts.where(F.col("f") >= least), new_run_dir(indexes.sparkSession, f"phrases-{size}"))
