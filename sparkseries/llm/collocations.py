@@ -13,9 +13,12 @@ empty, and a null language is ``und``.  Repeated rows count as often as they sta
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,11 +35,40 @@ SHARD_BYTES = 4 << 20
 SLICE_ROWS = 256
 OUTPUT_ROWS = 1 << 17
 TESTED_ROWS = 1 << 15
+SHARDS_IN_TASK = 32
 PHRASE = ["first", "second"]  # the packed words
 
 
+def store_arrays(folder: str, *arrays: np.ndarray) -> str:
+    """Write arrays to a new file in the shared ``folder``; files of lost tasks are never referred to."""
+    path = f"{folder}/{uuid.uuid4().hex}"
+    store, place = fs.FileSystem.from_uri(path)
+    store.create_dir(place.rpartition("/")[0], recursive=True)
+    with store.open_output_stream(place) as out:
+        for a in arrays:
+            np.save(out, a)
+    return path
+
+
+def load_arrays(path: str, count: int) -> list[np.ndarray]:
+    store, place = fs.FileSystem.from_uri(path)
+    with store.open_input_file(place) as source:
+        return [np.load(source) for _ in range(count)]
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Few small rows that each stand for a whole shard, dealt over enough tasks."""
+    shards = rows.count()
+    tasks = max(4 * rows.sparkSession.sparkContext.defaultParallelism, shards // SHARDS_IN_TASK)
+    return rows.repartition(max(1, min(shards, tasks)))
+
+
 def encode_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
-    """``shard, lang, words, counts, text`` of runs of documents in one language, each small enough for one index."""
+    """``shard, lang, words, counts, text`` of runs of documents in one language, each small enough for one index.
+
+    ``text`` names the file with the shard's word numbers.
+    """
+    folder = new_run_dir(docs.sparkSession, "word-shards")
 
     def encode(batches):
         held: dict[str, list[pa.Array]] = {}
@@ -48,8 +80,8 @@ def encode_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
             words, text = encode_words(pa.concat_arrays(held.pop(lang)))
             del size[lang]
             counts = np.bincount(text, minlength=len(words) + 1)[1:]
-            columns = [[shard], [lang], [words], [counts], [text.tobytes()]]
-            kinds = [pa.int64(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary()]
+            columns = [[shard], [lang], [words], [counts], [store_arrays(f"{folder}/texts", text)]]
+            kinds = [pa.int64(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.string()]
             shard += 1
             return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], ["shard", "lang", "words", "counts", "text"])
 
@@ -66,36 +98,34 @@ def encode_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
         for lang in list(held):
             yield flush(lang)
 
-    schema = "shard long, lang string, words array<string>, counts array<long>, text binary"
-    return write_table(docs.mapInArrow(encode, schema), new_run_dir(docs.sparkSession, "word-shards"))
+    schema = "shard long, lang string, words array<string>, counts array<long>, text string"
+    return write_table(docs.mapInArrow(encode, schema), f"{folder}/shards")
 
 
 def build_indexes(shards: DataFrame, words: DataFrame) -> DataFrame:
-    """``names, text, sorted``: the index of each shard over its frequent words, numbered alike in all shards."""
+    """``index``: the file with the index of each shard over its frequent words, numbered alike in all shards."""
+    folder = new_run_dir(shards.sparkSession, "phrase-index")
     known = words.groupBy("shard").agg(F.collect_list("place").alias("places"), F.collect_list("word_id").alias("ids"))
 
-    def index(places: pa.Array, ids: pa.Array, text: pa.Scalar) -> pa.RecordBatch:
-        places, ids = places.values.to_numpy(), ids.values.to_numpy()
+    def index(places: np.ndarray, ids: np.ndarray, text: np.ndarray) -> str:
         local = np.zeros(int(places.max()) + 2, np.int32)
         local[places + 1] = np.arange(1, len(places) + 1)
-        text = np.frombuffer(text.as_buffer(), np.int32)
         text = np.where(text < len(local), local[np.minimum(text, len(local) - 1)], 0)
         # Words without a neighbour are in no phrase, and one 0 is enough between two pieces.
         keep = np.zeros(len(text), bool)
         keep[1:-1] = (text[1:-1] > 0) & ((text[:-2] > 0) | (text[2:] > 0))
         keep[1:] |= keep[:-1]
         text = np.concatenate([np.zeros(1, np.int32), text[keep], np.zeros(DEPTH, np.int32)])
-        row = [np.append(0, ids).tobytes(), text.tobytes(), suffix_order(text).tobytes()]
-        return pa.record_batch([pa.array([x], pa.binary()) for x in row], ["names", "text", "sorted"])
+        return store_arrays(f"{folder}/files", text, np.append(0, ids), suffix_order(text))
 
     def build(batches):
         for b in batches:
-            for i in range(len(b)):
-                yield index(b["places"][i], b["ids"][i], b["text"][i])
-            del b
+            for places, ids, text in zip(b["places"], b["ids"], b["text"]):
+                path = index(places.values.to_numpy(), ids.values.to_numpy(), *load_arrays(text.as_py(), 1))
+                yield pa.record_batch([pa.array([path])], ["index"])
 
     joined = shards.select("shard", "text").join(known, "shard").select("places", "ids", "text")
-    return write_table(joined.mapInArrow(build, "names binary, text binary, sorted binary"), new_run_dir(shards.sparkSession, "phrase-index"))
+    return write_table(spread(joined).mapInArrow(build, "index string"), f"{folder}/indexes")
 
 
 def phrase_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -125,19 +155,14 @@ def count_phrases(indexes: DataFrame, size: int, filters: list[BlockedBloom], le
 
     frequent = [tested(f) for f in filters]
 
-    def phrases_of(row: list[pa.Scalar]):
-        names, text, order = (np.frombuffer(x.as_buffer(), t) for x, t in zip(row, (np.int64, np.int32, np.int32)))
-        columns = PhraseIndex(text, names, order).phrases(size, frequent)
-        for at in range(0, len(columns[0]), OUTPUT_ROWS):
-            yield pa.record_batch([pa.array(c[at : at + OUTPUT_ROWS]) for c in columns], [*PHRASE, "n"])
-
     def listed(batches):
         for b in batches:
-            for i in range(len(b)):
-                yield from phrases_of([b[c][i] for c in ("names", "text", "sorted")])
-            del b
+            for path in b["index"].to_pylist():
+                columns = PhraseIndex(*load_arrays(path, 3)).phrases(size, frequent)
+                for at in range(0, len(columns[0]), OUTPUT_ROWS):
+                    yield pa.record_batch([pa.array(c[at : at + OUTPUT_ROWS]) for c in columns], [*PHRASE, "n"])
 
-    counts = indexes.mapInArrow(listed, "first long, second long, n long").groupBy(PHRASE).agg(F.sum("n").alias("f"))
+    counts = spread(indexes).mapInArrow(listed, "first long, second long, n long").groupBy(PHRASE).agg(F.sum("n").alias("f"))
     return write_table(counts.where(F.col("f") >= least), new_run_dir(indexes.sparkSession, f"phrases-{size}"))
 
 
