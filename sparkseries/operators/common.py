@@ -11,6 +11,8 @@ from sparkseries.sources.workspace import new_run_dir, write_table
 STORED_SEQ = -(2**63)
 # Target rows per slice for jobs that must order the rows of one series or group.
 SLICE_ROWS = 1_000_000
+# Slices smaller than that are not made in greater numbers, since each is a task.
+SMALL_SLICES = 500
 
 
 class NotFoundError(LookupError):
@@ -68,6 +70,8 @@ def time_slices(points: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     Series with more points are range-partitioned by series and time, each partition
     being a slice, and written once, so every use of the result sees the same
     slices.  All points of one time share a slice.  Other series are one slice.
+    A small ``slice_rows`` gives ``SMALL_SLICES`` slices at most; beyond that they hold
+    more points, up to ``SLICE_ROWS``.
     """
     counts = points.groupBy("tsuid").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > slice_rows)
     long_series = write_table(counts, new_run_dir(points.sparkSession, "long-series"))
@@ -76,7 +80,8 @@ def time_slices(points: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     if total is None:
         return points.withColumn("slice", whole)
     long_series = long_series.select("tsuid")
-    cut = points.join(long_series, "tsuid", "left_semi").repartitionByRange(-(-total // slice_rows), "tsuid", "ts_ms")
+    slices = min(-(-total // slice_rows), max(SMALL_SLICES, -(-total // SLICE_ROWS)))
+    cut = points.join(long_series, "tsuid", "left_semi").repartitionByRange(slices, "tsuid", "ts_ms")
     cut = write_table(cut.withColumn("slice", F.spark_partition_id().cast("bigint")), new_run_dir(points.sparkSession, "slices"))
     return points.join(long_series, "tsuid", "left_anti").withColumn("slice", whole).unionByName(cut)
 
