@@ -54,10 +54,24 @@ def test_exact_copies(docs, rows):
     columns = ["doc_id", "keep_id", "group_size", "kept", "text_sha256"]
     same(exact_dedup.find_exact_copies(docs).select(columns), plain.exact_copies(rows))
     # Two keys for all texts make long chains; small buckets make a deep directory.
-    weak = exact_dedup.find_exact_copies(docs, bucket_entries=2, max_depth=4, key=F.length("text") % 2)
+    weak = exact_dedup.find_exact_copies(docs, bucket_bytes=2, max_depth=4, key=F.length("text") % 2)
     same(weak.select(columns), plain.exact_copies(rows))
 
 
+def test_bucket_owners_settle_rare_and_common_texts(spark, docs, rows, monkeypatch):
+    """The same groups whether no text, some texts or all texts are combined before they are sent."""
+    for parts in (1, 10, 10_000):
+        monkeypatch.setattr(exact_dedup, "HOT_PARTS", parts)
+        found = exact_dedup.find_exact_copies(docs, bucket_bytes=1000)
+        same(found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256"), plain.exact_copies(rows))
+
+
+def test_directory_splits_full_buckets(spark):
+    keys = spark.createDataFrame([(0, 5), (1, 5), (2, 1), (7, 1)], "cell long, bytes long")
+    found = {r.cell: tuple(r.bucket) for r in exact_dedup.build_directory(keys, 6, 3).collect()}
+    assert found == {0: (3, 0), 1: (3, 1), 2: (2, 1), 7: (1, 1)}
+
+
 def test_near_copies(docs, rows):
     found = near_dedup.find_near_copies(docs, shingle_words=4)
     same(found.select("doc_id", "n_shingles", "component_id", "kept"), plain.near_copies(rows, 4, 80))
