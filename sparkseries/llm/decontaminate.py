@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from sparkseries.llm.text import PUNCTUATION, number_rows, read_text_table, words_of
+from sparkseries.llm.text import PUNCTUATION, bound_batches, number_rows, read_text_table, words_of
 from sparkseries.sources.workspace import new_run_dir, write_table
 
 WINDOW = 13
@@ -214,6 +214,7 @@ def find_benchmark_text(
 
     A benchmark of more than ``block_bytes`` is searched block by block, each in a pass that is written before the next.
     """
+    bound_batches(docs.sparkSession)
     size = benchmark.agg(F.sum(F.length(item_text_col))).first()[0] or 0
     blocks = benchmark_blocks(benchmark, block_bytes, item_col, item_text_col)
     if size <= block_bytes:

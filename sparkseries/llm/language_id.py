@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from sparkseries.llm.text import PIECE_BYTES, read_text_table
+from sparkseries.llm.text import PIECE_BYTES, bound_batches, read_text_table
 
 DIMENSIONS = 1024
 # Symbols: 0 separates words, a to z, and the other letters dealt to the places left.
@@ -84,6 +84,7 @@ def count_trigrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 def learn_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
     """Unit prototype vector of each language, from all rows with a text and a label."""
+    bound_batches(labelled.sparkSession)
 
     def count(batches):
         sums: dict[str, np.ndarray] = {}
@@ -108,7 +109,7 @@ def learn_prototypes(labelled: DataFrame, text_col: str = "text", lang_col: str
         profile = bundle(x["trigram"].to_numpy(), x["n"].to_numpy())
         profiles[lang] = profile / max(np.linalg.norm(profile), 1e-9)
     shared = np.mean(list(profiles.values()), axis=0) if len(profiles) > 1 else 0
-    return {lang: (p - shared) / np.linalg.norm(p - shared) for lang, p in profiles.items()}
+    return {lang: (p - shared) / max(np.linalg.norm(p - shared), 1e-9) for lang, p in profiles.items()}
 
 
 def language(text: Column, prototypes: dict[str, np.ndarray]) -> Column:

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from sparkseries.llm.graph import connected_components
-from sparkseries.llm.text import SPACES, mix, read_text_table, words_of
+from sparkseries.llm.text import SPACES, bound_batches, mix, read_text_table, words_of
 from sparkseries.sources.workspace import new_run_dir, write_table
 
 SKETCHES = 12
@@ -256,6 +256,7 @@ def find_near_copies(
     The smallest id of a component is kept.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     text = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     rows = text.select("doc_id", F.xxhash64("text").alias("text_hash"), sketch(F.col("text"), shingle_words).alias("s"))
     rows = rows.select("doc_id", "text_hash", "s.*")

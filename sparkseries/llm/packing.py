@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from sparkseries.llm.text import read_text_table
+from sparkseries.llm.text import bound_batches, read_text_table
 from sparkseries.llm.tokens import encoder, tokenizer_path
 from sparkseries.sources.workspace import new_run_dir, write_table
 
@@ -211,6 +211,7 @@ def pack_documents(
 ) -> DataFrame:
     """One row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``."""
     spark = docs.sparkSession
+    bound_batches(spark)
     cuts = docs.select(
         F.col(id_col).alias("doc_id"),
         F.explode(token_pieces(F.col(text_col), capacity, end_id, tokenizer_path(tokenizer))).alias("p"),

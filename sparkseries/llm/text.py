@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from sparkseries.sources.workspace import new_run_dir, write_table
 
 PIECE_BYTES = 128 << 10
+# Bytes of rows that Spark hands to Python at a time; executor and worker each hold several copies.
+BATCH_BYTES = 4 << 20
 _BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F  # odd, so they have inverses modulo 2**64
 
 # Bytes that separate words written with white space: U+0020 and U+0009 to U+000D.
@@ -31,6 +33,13 @@ def read_text_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches of long texts small in this session, unless it already has a bound of its own."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if name not in spark.conf.getAll:
+        spark.conf.set(name, str(BATCH_BYTES))
+
+
 def number_rows(docs: DataFrame) -> DataFrame:
     """``row, doc``: each row with a number of its own, written once so that it stays the same."""
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
