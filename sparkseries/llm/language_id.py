@@ -9,6 +9,8 @@ meets at the smallest angle.
 
 As profiles are sums, the training pass counts trigrams per language in Spark and
 adds their vectors once.  Texts that are null or have no letter are ``und``.
+Repeated rows are each judged, and each count in training.  If two prototypes fit
+equally well, the language that sorts first is given.
 Case is ignored; digits, punctuation and white space all separate words.
 """
 

@@ -165,6 +165,14 @@ def test_languages(spark):
     assert df.limit(1).select(language_id.language(F.col("text"), {}).alias("x")).first().x.lang_pred == "und"
 
 
+def test_languages_with_equal_texts(spark):
+    df = spark.createDataFrame([("one text", "xx"), ("one text", "yy")], "text string, lang string")
+    prototypes = language_id.learn_prototypes(df)
+    assert all(np.isfinite(p).all() for p in prototypes.values())
+    found = df.select(language_id.language(F.col("text"), prototypes).alias("x")).first().x
+    assert found.lang_pred in ("xx", "yy") and 0 <= found.score <= 1
+
+
 def plain_ids(text, end):
     tokenizer = Tokenizer.from_file(tokens.tokenizer_path())
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [end]
