@@ -17,7 +17,9 @@ from sparkseries.operators.common import (
     SLICE_ROWS,
     InvalidArgumentError,
     count_distinct_times,
+    deal_out,
     distinct_points,
+    join_in_parts,
     time_slices,
 )
 from sparkseries.sources.workspace import new_run_dir, write_table
@@ -202,7 +204,8 @@ def next_points(points: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     nexts = firsts.select(
         "tsuid", "slice", F.lead("first_t").over(wb).alias("nt"), F.lead("first_v").over(wb).alias("nv")
     )
-    joined = inner.join(nexts, ["tsuid", "slice"], "left")
+    # Only series cut into several slices have any, so these rows are about as few as the slices.
+    joined = inner.join(F.broadcast(nexts.where(F.col("nt").isNotNull())), ["tsuid", "slice"], "left")
     last_in_slice = F.col("t2").isNull()
     return joined.select(
         "tsuid",
@@ -237,7 +240,7 @@ def ts_gaps(points: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     steps = write_table(steps, new_run_dir(points.sparkSession, "time-steps"))
     counts = steps.groupBy("tsuid", "step").agg(F.count(F.lit(1)).alias("n"))
     usual = counts.groupBy("tsuid").agg(F.max_by("step", F.struct("n", -F.col("step"))).alias("step_ms"))
-    gaps = steps.join(usual, "tsuid").where(F.col("step") >= 2 * F.col("step_ms"))
+    gaps = join_in_parts(steps, usual).where(F.col("step") >= 2 * F.col("step_ms"))
     return gaps.select(
         "tsuid",
         F.col("ts_ms").alias("gap_start_ms"),
