@@ -17,7 +17,7 @@ from sparkseries.operators import metadata as md
 from sparkseries.operators import points as pt
 from sparkseries.operators import results as res
 from sparkseries.operators import series as sr
-from sparkseries.operators.common import SLICE_ROWS, count_distinct_times, merge_points
+from sparkseries.operators.common import SLICE_ROWS, count_distinct_times, deal_out, merge_points
 from sparkseries.operators.generate import ts_generate
 from sparkseries.operators.jsonio import check_export, export_points, pair_lines, ts_import_json, write_lines
 from sparkseries.operators.validate import validate_points
@@ -175,8 +175,11 @@ def apply_metadata_edits(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_summaries(metadata: DataFrame, points: DataFrame, ids: DataFrame) -> DataFrame:
     """Metadata with start, end and count recomputed for the series in ``ids``."""
-    touched = points.join(ids.select("tsuid").distinct(), "tsuid", "left_semi")
-    return md.md_upsert(metadata, pt.ts_summary(touched))
+    # Points are reduced to one row per series before they meet the ids: joined
+    # by series first, all points of a long one would be in one task.
+    times = deal_out(points.select("tsuid", "ts_ms"), points.count(), "tsuid", "ts_ms")
+    stats = pt.series_stats(times).join(ids.select("tsuid").distinct(), "tsuid", "left_semi")
+    return md.md_upsert(metadata, pt.summary_rows(stats))
 
 
 def rebuild_series_summaries(spark: SparkSession, root: str) -> DataFrame:
