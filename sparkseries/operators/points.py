@@ -193,7 +193,7 @@ def next_points(points: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     # Slices are cut on the raw points and repeats collapse after the shuffle
     # on (tsuid, slice): every repeat of a time lies in one slice, so the
     # collapse, the window and the per-slice firsts share that one exchange.
-    sliced = time_slices(points.select("tsuid", "ts_ms", "value"), slice_rows).repartition("tsuid", "slice")
+    sliced = deal_out(time_slices(points.select("tsuid", "ts_ms", "value"), slice_rows), points.count(), "tsuid", "slice")
     pts = sliced.groupBy("tsuid", "slice", "ts_ms").agg(F.max("value").alias("value"))
     w = Window.partitionBy("tsuid", "slice").orderBy("ts_ms")
     inner = pts.withColumn("t2", F.lead("ts_ms").over(w)).withColumn("v2", F.lead("value").over(w))
