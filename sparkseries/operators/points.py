@@ -87,8 +87,8 @@ def ts_fetch_default(
     ).where(F.col("sd").isNotNull() & F.col("ed").isNotNull())
     bounds = bounds.join(series.select("tsuid"), "tsuid", "left_semi")
     # Given bounds also reach the Parquet scan as pushed filters.
-    joined = points.where(time_filter(sd, ed)).join(bounds, "tsuid").where(F.col("ts_ms").between(F.col("sd"), F.col("ed")))
-    return distinct_points(joined)
+    joined = join_in_parts(points.where(time_filter(sd, ed)), bounds)
+    return distinct_points(joined.where(F.col("ts_ms").between(F.col("sd"), F.col("ed"))))
 
 
 def series_stats(points: DataFrame) -> DataFrame:
