@@ -173,7 +173,7 @@ def ts_to_arrays(points: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     # Slices are cut before de-duplication: a repeated point always falls in
     # the same slice, so after one shuffle on (tsuid, slice) the distinct and
     # the per-slice collection both run without another exchange.
-    b = time_slices(points.select("tsuid", "ts_ms", "value"), slice_rows).repartition("tsuid", "slice")
+    b = deal_out(time_slices(points.select("tsuid", "ts_ms", "value"), slice_rows), points.count(), "tsuid", "slice")
     b = b.dropDuplicates(["tsuid", "slice", "ts_ms", "value"])
     chunks = b.groupBy("tsuid", "slice").agg(
         F.array_sort(F.collect_list(F.struct("ts_ms", "value"))).alias("chunk")
