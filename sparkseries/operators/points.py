@@ -258,7 +258,7 @@ def ts_downsample(points: DataFrame, width_ms: int = HOUR_MS) -> DataFrame:
     """
     b = points.select("tsuid", "ts_ms", "value").where(~F.isnan("value"))
     b = b.withColumn("bucket_ms", (F.floor(F.col("ts_ms") / F.lit(width_ms)) * F.lit(width_ms)).cast("bigint"))
-    b = b.repartition("tsuid", "bucket_ms").dropDuplicates(["tsuid", "bucket_ms", "ts_ms", "value"])
+    b = deal_out(b, points.count(), "tsuid", "bucket_ms").dropDuplicates(["tsuid", "bucket_ms", "ts_ms", "value"])
     return b.groupBy("tsuid", "bucket_ms").agg(
         F.avg("value").alias("avg_value"),
         F.min("value").alias("min_value"),
