@@ -36,8 +36,8 @@ def derive_hourly_datasets(spark: SparkSession, root: str, suffix: str = HOURLY)
     no_tags = F.create_map().cast("map<string,string>")
     write_table(series.unionByName(derived.select("tsuid", "fid", F.col("fid").alias("metric"), no_tags.alias("tags"))), f"{run}/series")
 
-    source = read_table(spark, root, "points").join(derived.select(F.col("parent_tsuid").alias("tsuid")), "tsuid", "left_semi")
-    means = pt.ts_downsample(source, pt.HOUR_MS).select(
+    # Means are taken before the join by series, so that no task gets all points of a long one.
+    means = pt.ts_downsample(read_table(spark, root, "points"), pt.HOUR_MS).select(
         F.col("tsuid").alias("parent_tsuid"), F.col("bucket_ms").alias("ts_ms"), F.col("avg_value").alias("value")
     )
     points = write_table(means.join(derived, "parent_tsuid").select("tsuid", "fid", "parent_tsuid", "ts_ms", "value"), f"{run}/points")
