@@ -85,3 +85,21 @@ def test_exported_lines_of_series_with_equal_tags(spark, tmp_path):
         with pytest.raises(RuntimeError):
             jsonio.check_export(jsonio.pair_lines(wrong, points), 4)
     assert all(f.name.endswith(".gz") for f in (tmp_path / "lines").glob("part-*"))
+
+
+def test_exported_points_are_shuffled_once_and_lines_need_no_points(spark, tmp_path, sorted_joins):
+    """Made-up series with tags of their own; the repeated point is exported once."""
+    series = spark.createDataFrame([("s1", "m", {"u": "1"}), ("s2", "m", {"u": "2"})], "tsuid string, metric string, tags map<string,string>")
+    rows = [("s1", 5, 1.5), ("s1", 5, 1.5), ("s2", 5, 1.5), ("s2", 6, float("inf"))]
+    source = spark.createDataFrame(rows, "tsuid string, ts_ms bigint, value double")
+    exported = jsonio.export_points(source, series)
+    plan = exported._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2  # the points and their series
+    points = exported.cache()
+    back = jsonio.write_lines(points, f"{tmp_path}/lines")
+    got = jsonio.pair_lines(back, points)
+    assert sorted((r.tsuid, r.ts_ms, r.value) for r in got.collect()) == sorted(set(rows))
+    texts = points.agg(jsonio.text_sum(jsonio.put_line())).first()[0]
+    jsonio.check_export(got, 3, texts)
+    with pytest.raises(RuntimeError):
+        jsonio.check_export(got.withColumn("line", F.lit("{}")), 3, texts)
