@@ -103,3 +103,10 @@ def test_exported_points_are_shuffled_once_and_lines_need_no_points(spark, tmp_p
     jsonio.check_export(got, 3, texts)
     with pytest.raises(RuntimeError):
         jsonio.check_export(got.withColumn("line", F.lit("{}")), 3, texts)
+
+
+def test_joins_of_many_short_series_grow_tasks_not_their_size(spark, small_tasks, sorted_joins):
+    rows = spark.range(20_000).selectExpr("CAST(id % 1000 AS string) AS tsuid", "id AS ts_ms")
+    table = spark.range(1_000).selectExpr("CAST(id AS string) AS tsuid")
+    tasks = rows_per_task(common.join_in_parts(rows, table))
+    assert sum(tasks) == 20_000 and max(tasks) < 500
