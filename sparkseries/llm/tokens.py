@@ -32,6 +32,7 @@ from sparkseries.sources.workspace import new_run_dir
 
 VOCABULARY = "byte_bpe_50k.json"
 CACHED_WORDS = 250_000
+CACHED_PIECES = 50_000
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
 BATCH_ROWS = 1000
@@ -72,6 +73,7 @@ class Encoder:
         self.space = chr(self.visible[0x20])
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.repeated = lru_cache(CACHED_PIECES)(self._piece)  # parts of words, such as commas, recur in many
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -89,8 +91,8 @@ class Encoder:
         if any(x in word for x in self.special):
             return self._whole(" " + word)
         first, *others = _PIECES.findall(" " + word)
-        start = self.known.get(first[1:]) or self._piece(first)
-        return start + b"".join(map(self._piece, others))
+        start = self.known.get(first[1:]) or self.older.get(first[1:]) or self.repeated(first)
+        return start + b"".join(map(self.repeated, others))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""

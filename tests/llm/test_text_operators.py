@@ -285,3 +285,12 @@ def test_pipeline(spark, data_root):
         kept = stage(spark, docs, folder)
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_encoder_merges_recurring_parts_of_words_once(monkeypatch):
+    encoder, merged = tokens.Encoder(tokens.tokenizer_path()), []
+    merge = encoder.merge
+    monkeypatch.setattr(encoder, "merge", lambda x: merged.append(x) or merge(x))
+    text = "Then one, two, three, and one; four, five."
+    assert encoder.encode(text) == encoder._whole(text)
+    assert merged.count(",") == 1
