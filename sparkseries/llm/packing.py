@@ -17,16 +17,17 @@ like any other row.
 from __future__ import annotations
 
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sparkseries.llm.text import bound_batches, read_text_table
-from sparkseries.llm.tokens import encoder, tokenizer_path
+from sparkseries.llm.tokens import token_lists, tokenizer_path
 from sparkseries.sources.workspace import new_run_dir, write_table
 
 CAPACITY = 1024
@@ -36,16 +37,6 @@ STEP = 0.05
 DECAY = 3.0
 NEARLY = 0.02
 
-PIECES = ArrayType(
-    StructType(
-        [
-            StructField("piece", IntegerType()),
-            StructField("start", LongType()),
-            StructField("length", LongType()),
-            StructField("ids_crc32", LongType()),
-        ]
-    )
-)
 PLACE = StructType([StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
 
@@ -182,23 +173,18 @@ def place_pieces(plan: list[tuple[int, dict[int, int]]]):
     return place
 
 
-def token_pieces(text: Column, capacity: int, end_id: int, path: str) -> Column:
-    end = np.array([end_id], dtype="<u4").tobytes()
-
-    @F.arrow_udf(PIECES)
-    def pieces(texts: pa.Array) -> pa.Array:
-        out = []
-        for x in texts:
-            ids = encoder(path).encode(x.as_py()) + end
-            out.append(
-                [
-                    {"piece": i, "start": at, "length": n, "ids_crc32": zlib.crc32(ids[4 * at : 4 * (at + n)])}
-                    for i, (at, n) in enumerate(cut(len(ids) // 4, capacity))
-                ]
-            )
-        return pa.array(out, pa.list_(pa.struct({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()})))
-
-    return pieces.asNondeterministic()(text)
+def cut_batch(batch: pa.RecordBatch, capacity: int, end_id: int, path: str) -> pa.RecordBatch:
+    """``doc_id, piece, start, length, ids_crc32`` of all pieces of a batch of ``doc_id, text``."""
+    lists = token_lists(batch["text"], end_id, path)
+    ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy().tolist()
+    rows = [
+        (row, piece, at, n, zlib.crc32(ids[first + at : first + at + n]))
+        for row, (first, last) in enumerate(pairwise(offsets))
+        for piece, (at, n) in enumerate(cut(last - first, capacity))
+    ]
+    row, piece, start, length, crc = np.array(rows, np.int64).reshape(-1, 5).T
+    columns = [batch["doc_id"].take(pa.array(row)), pa.array(piece.astype(np.int32)), *map(pa.array, (start, length, crc))]
+    return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
 
 
 def pack_documents(
@@ -212,14 +198,13 @@ def pack_documents(
     """One row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``."""
     spark = docs.sparkSession
     bound_batches(spark)
-    cuts = docs.select(
-        F.col(id_col).alias("doc_id"),
-        F.explode(token_pieces(F.col(text_col), capacity, end_id, tokenizer_path(tokenizer))).alias("p"),
-    ).select("doc_id", "p.*")
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    path = tokenizer_path(tokenizer)
 
-    def count_by_length(batches):
+    # One pass cuts and counts, so each task has one Python worker and one tokenizer.
+    def cut_and_count(batches):
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for b in batches:
+        for b in (cut_batch(x, capacity, end_id, path) for x in batches):
             length = b["length"].to_numpy()
             order = np.argsort(length, kind="stable")
             found, first, n = np.unique(length[order], return_index=True, return_counts=True)
@@ -229,9 +214,9 @@ def pack_documents(
             columns = [*b.columns, pa.array(np.full(len(length), part, np.int32)), pa.array(nth)]
             yield pa.record_batch(columns, [*b.schema.names, "part", "nth"])
 
-    id_type = cuts.schema["doc_id"].dataType.simpleString()
+    id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long, part int, nth long"
-    cuts = write_table(cuts.mapInArrow(count_by_length, schema), new_run_dir(spark, "pieces"))
+    cuts = write_table(texts.mapInArrow(cut_and_count, schema), new_run_dir(spark, "pieces"))
 
     counts = cuts.groupBy("part", "length").agg(F.count(F.lit(1)).alias("n"))
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}

@@ -3,6 +3,7 @@
 import gc
 import os
 import random
+import re
 import weakref
 import zlib
 from collections import Counter, defaultdict
@@ -294,3 +295,11 @@ def test_encoder_merges_recurring_parts_of_words_once(monkeypatch):
     text = "Then one, two, three, and one; four, five."
     assert encoder.encode(text) == encoder._whole(text)
     assert merged.count(",") == 1
+
+
+def test_packing_cuts_and_counts_in_one_pass(spark, docs, monkeypatch):
+    """Each task then needs one Python worker, so one tokenizer in memory."""
+    plans, write = [], packing.write_table
+    monkeypatch.setattr(packing, "write_table", lambda df, path: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, path))
+    packing.pack_documents(docs)
+    assert len(re.findall("ArrowEvalPython|MapInArrow", plans[0])) == 1
