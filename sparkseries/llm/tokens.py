@@ -13,13 +13,14 @@ are all kept, next to each other.  Documents without an id come first.
 from __future__ import annotations
 
 import os
-import re
-import struct
 import zlib
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,21 +28,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
-from sparkseries.llm.text import read_text_table
+from sparkseries.llm.text import read_text_table, text_bytes
 from sparkseries.sources.workspace import new_run_dir
 
 VOCABULARY = "byte_bpe_50k.json"
-CACHED_WORDS = 250_000
+CACHED_WORDS = 150_000
 CACHED_PIECES = 50_000
+CACHED_LENGTH = 100
+TEXT_BYTES = 2 << 20
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 256 << 10
 BATCH_ROWS = 1000
 
-# A space with white space on both sides, or before it at the end of a text.
-_INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 # How the byte-level tokenizer splits a text before it merges; merges never cross these pieces.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+_BYTES = np.arange(256)
+_LETTER = np.isin(_BYTES, [*range(0x41, 0x5B), *range(0x61, 0x7B)])
+_SIGN = (_BYTES < 0x80) & ~_LETTER
+# Bytes with which a white-space character can begin; behind ASCII there are some from U+0085 to U+3000.
+_MAY_BE_SPACE = np.isin(_BYTES, [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
+
 
 def _visible_bytes() -> dict[int, int]:
     """The character that stands for each byte in the vocabulary: itself if printable, else one from U+0100 on."""
@@ -53,13 +60,30 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def word_edges(data: np.ndarray) -> np.ndarray:
+    """For each byte of UTF-8 text, whether the tokenizer surely splits before it.
+
+    It splits behind a letter that no letter follows, before the last space of a
+    run, and behind a line break that is the only white space there.  Edges next to
+    other characters are left out where the bytes alone do not settle them.
+    """
+    edges = np.zeros(len(data), bool)
+    edges[1:] = _LETTER[data[:-1]] & _SIGN[data[1:]]
+    space = np.flatnonzero(data[:-1] == 0x20)
+    edges[space[~_MAY_BE_SPACE[data[space + 1]]]] = True
+    line = np.flatnonzero(data[1:-1] == 0x0A) + 1
+    alone = (data[line - 1] < 0x80) & ~_MAY_BE_SPACE[data[line - 1]] & ~_MAY_BE_SPACE[data[line + 1]]
+    edges[line[alone] + 1] = True
+    return edges
+
+
 class Encoder:
     """Encodes texts with a byte-level tokenizer, remembering the ids of words.
 
-    Such a tokenizer never merges across the space before a word, so a text's
-    ids are those of its words, each with the space before it.  Only a space
-    inside a longer run of white space belongs to no word; texts that have one
-    are encoded in one piece, and so are words with special tokens.
+    Such a tokenizer splits a text into words, each with the space before it, and
+    never merges across them.  So the texts of a batch are cut into words together,
+    each distinct word is encoded once, and the ids are put in the words' places.
+    Texts with special tokens are encoded in one piece.
 
     Words are kept in two generations of ``CACHED_WORDS``; a full one becomes the
     older, and only words still in use move on, so memory is bounded.
@@ -81,32 +105,57 @@ class Encoder:
     def _piece(self, piece: str) -> bytes:
         shown = piece.encode().decode("latin-1")
         shown = shown.replace(" ", self.space) if shown.isprintable() else shown.translate(self.visible)
-        ids = [t.id for t in self.merge(shown)]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return array("I", [t.id for t in self.merge(shown)]).tobytes()
 
     def _word(self, word: str) -> bytes:
-        """Ids of a word with the space before it."""
-        if word.isalpha():
-            return self._piece(" " + word)
+        if word.isalpha() or word[0] == " " and word[1:].isalpha():
+            return self._piece(word)
         if any(x in word for x in self.special):
-            return self._whole(" " + word)
-        first, *others = _PIECES.findall(" " + word)
-        start = self.known.get(first[1:]) or self.older.get(first[1:]) or self.repeated(first)
-        return start + b"".join(map(self.repeated, others))
+            return self._whole(word)
+        return b"".join(map(self.repeated, _PIECES.findall(word)))
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words."""
+        out = list(map(self.known.get, words))
+        for i in [i for i, ids in enumerate(out) if ids is None]:
+            word = words[i]
+            out[i] = ids = self.older.get(word) or self._word(word)
+            if len(word) <= CACHED_LENGTH:
+                if len(self.known) >= CACHED_WORDS:
+                    self.known, self.older = {}, self.known
+                self.known[word] = ids
+        return out
+
+    def _encode_few(self, texts: pa.Array, end: bytes) -> pa.ListArray:
+        data, offsets = text_bytes(texts)
+        edges = np.append(word_edges(data), True)
+        for special in self.special:
+            for i in np.flatnonzero(pc.match_substring(texts, special).fill_null(False).to_numpy(zero_copy_only=False)):
+                edges[offsets[i] : offsets[i + 1]] = False
+        edges[offsets] = True
+        edges = np.flatnonzero(edges)
+        buffers = [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, buffers).dictionary_encode()
+        # The ids of distinct words, and the end of a text as one more.
+        ids = [*self._words(words.dictionary.to_numpy(zero_copy_only=False).tolist()), end]
+        sizes = np.cumsum([0, *map(len, ids)]) // 4
+        lists = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        behind = np.searchsorted(edges, offsets[1:])
+        placed = lists.take(pa.array(np.insert(words.indices.to_numpy(), behind, len(ids) - 1)))
+        bounds = np.append(0, behind + np.arange(1, len(behind) + 1))
+        return pa.ListArray.from_arrays(placed.offsets.take(pa.array(bounds)), placed.values)
+
+    def encode_texts(self, texts: pa.Array, end: bytes = b"") -> Iterator[pa.ListArray]:
+        """Ids of each text with ``end`` behind them, for ``TEXT_BYTES`` of texts at a time; a null text is empty."""
+        offsets, i = text_bytes(texts)[1], 0
+        while i < len(texts):
+            j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + TEXT_BYTES, side="right")) - 1)
+            yield self._encode_few(texts.slice(i, j - i), end)
+            i = j
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if not text:
-            return b""
-        if _INNER_SPACE.search(text):
-            return self._whole(text)
-        first, *words = text.split(" ")
-        new = set(words).difference(self.known)
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, self.older, new = {}, self.known, set(words)
-        for word in new:
-            self.known[word] = self.older.get(word) or self._word(word)
-        return (self._whole(first) if first else b"") + b"".join(map(self.known.__getitem__, words))
+        return b"".join(x.values.to_numpy().tobytes() for x in self.encode_texts(pa.array([text], pa.string())))
 
 
 @lru_cache(maxsize=1)
@@ -117,10 +166,8 @@ def encoder(path: str) -> Encoder:
 
 def token_lists(texts: pa.Array, end_id: int, path: str) -> pa.ListArray:
     """The token ids of each text and ``end_id`` behind them."""
-    end = np.array([end_id], dtype="<u4").tobytes()
-    ids = [encoder(path).encode(x.as_py()) + end for x in texts]
-    offsets = np.cumsum([0, *(len(x) // 4 for x in ids)])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+    found = encoder(path).encode_texts(texts, np.array([end_id], dtype="<u4").tobytes())
+    return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *found])
 
 
 @F.arrow_udf(LongType())

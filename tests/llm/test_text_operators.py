@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import plain
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -303,3 +304,25 @@ def test_packing_cuts_and_counts_in_one_pass(spark, docs, monkeypatch):
     monkeypatch.setattr(packing, "write_table", lambda df, path: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, path))
     packing.pack_documents(docs)
     assert len(re.findall("ArrowEvalPython|MapInArrow", plans[0])) == 1
+
+
+def test_encoder_knows_words_beside_any_sign(monkeypatch):
+    """Words that meet in ever new pairs across a full stop and a line break are not encoded for each pair."""
+    encoder, encoded = tokens.Encoder(tokens.tokenizer_path()), []
+    word = encoder._word
+    monkeypatch.setattr(encoder, "_word", lambda x: encoded.append(x) or word(x))
+    names = [a + b for a in "bdfgk" for b in ("ane", "ore", "ill", "ust")]
+    text = " ".join(f"{a}.\n{b}" for a in names for b in names)
+    assert encoder.encode(text) == encoder._whole(text)
+    assert len(encoded) <= 2 * len(names) + 5
+
+
+def test_encoder_agrees_with_the_tokenizer_on_odd_texts():
+    """Made-up texts of white space, signs, letters and special tokens in any order."""
+    parts = ["a", "é", "Z", " ", " ", "\n", "\t", "\r\n", "\u0085", "\u00a0", "\u2003", "\u3000", "\x1c", "'s", "'", "1", "²", "."]
+    parts += ["日本", "слово", "😀", "\u0308", "\u200b", "\x00", "<|endoftext|>", "<|", "|>"]
+    rng = random.Random(1)
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(20_000))]
+    got = tokens.token_lists(pa.array(texts, pa.string()), 0, tokens.tokenizer_path()).to_pylist()
+    tokenizer = Tokenizer.from_file(tokens.tokenizer_path())
+    assert got == [tokenizer.encode(x or "", add_special_tokens=False).ids + [0] for x in texts]
