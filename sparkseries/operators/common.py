@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from sparkseries.sources.workspace import new_run_dir, write_table
@@ -88,6 +88,18 @@ def keep_step(table: DataFrame, nb_rows: int, *keys: str) -> DataFrame:
     return table if parts <= table.sparkSession.sparkContext.defaultParallelism else table.repartition(parts, *keys)
 
 
+def find_long_keys(rows: DataFrame, key: str, part_rows: int) -> tuple[DataFrame, int]:
+    """Keys with more than ``part_rows`` rows, with the ``_parts`` to cut them into, and the number of all rows.
+
+    Both come from one pass over ``rows``, which may be costly to compute.
+    """
+    total = Observation()
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).observe(total, F.sum("_n").alias("nb_rows"))
+    parts = counts.select(key, F.ceil(F.col("_n") / part_rows).alias("_parts")).where("_parts > 1")
+    long_keys = write_table(parts, new_run_dir(rows.sparkSession, "long-keys"))
+    return long_keys, total.get["nb_rows"] or 0
+
+
 def join_in_parts(
     rows: DataFrame,
     table: DataFrame,
@@ -104,10 +116,7 @@ def join_in_parts(
     same keys that is cheaper to count than ``rows``.  With ``distinct``, equal ``rows`` count
     once; they are found in the shuffle of the join.
     """
-    counted = rows if counted is None else counted
-    parts = counted.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / TASK_ROWS).alias("_parts"))
-    long_keys = write_table(parts.where("_parts > 1"), new_run_dir(rows.sparkSession, "long-keys"))
-    nb_rows = counted.count()
+    long_keys, nb_rows = find_long_keys(rows if counted is None else counted, key, TASK_ROWS)
     if long_keys.isEmpty():
         rows = deal_out(rows, nb_rows, key).dropDuplicates() if distinct else rows
         return rows.join(keep_step(table, nb_rows, key), key, how)

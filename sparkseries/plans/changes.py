@@ -200,12 +200,25 @@ def save_points(spark: SparkSession, root: str, batch: DataFrame, run: str) -> t
     series = _t(spark, root, "series")
     checked = validate_points(batch)
     write_table(checked.where(F.col("reason").isNotNull()).withColumn("status", F.lit("invalid")), f"{run}/rejected")
-    accepted = checked.where(F.col("reason").isNull()).drop("reason")
-    fresh = join_in_parts(accepted, series.select("fid"), "fid", "left_anti")
-    created = sr.new_series_from_batch(fresh)
+    valid = checked.where(F.col("reason").isNull())
+    named = join_in_parts(valid, series.select("fid", "tsuid", F.lit(True).alias("known")), "fid", "left")
+    # Metric and tags are kept where a name is new: its series is made from the written rows.
+    new = F.col("known").isNull()
+    accepted = named.select(
+        "fid",
+        "parent_fid",
+        "ts_ms",
+        "value",
+        "seq",
+        F.when(new, F.md5("fid")).otherwise(F.col("tsuid")).alias("tsuid"),
+        F.when(new, F.col("metric")).alias("metric"),
+        F.when(new, F.col("tags")).alias("tags"),
+        new.alias("new"),
+    )
+    accepted = write_table(accepted, f"{run}/accepted")
+    created = sr.new_series_from_batch(accepted.where("new"))
     series_after = write_table(series.unionByName(created), f"{run}/series")
-    accepted = accepted.select("fid", "parent_fid", "ts_ms", "value", "seq")
-    accepted = write_table(join_in_parts(accepted, series_after.select("fid", "tsuid"), "fid"), f"{run}/accepted")
+    accepted = accepted.drop("metric", "tags", "new")
     points_after = write_table(merge_points(_t(spark, root, "points"), accepted), f"{run}/points")
     return accepted, series_after, points_after
 
@@ -218,9 +231,11 @@ def save_batch(spark: SparkSession, root: str, batch: DataFrame, run: str) -> Da
     the stored points after the save.
     """
     accepted, series_after, points_after = save_points(spark, root, batch, run)
-    summarized = upsert_summaries(_t(spark, root, "metadata"), points_after, accepted)
+    metadata = _t(spark, root, "metadata")
+    summarized = upsert_summaries(metadata, points_after, accepted)
     pairs = _parent_pairs(accepted, series_after)
-    write_table(md.md_inherit(summarized, pairs), f"{run}/metadata")
+    # Summaries are never inherited, so parents' entries are taken from the metadata before them.
+    write_table(md.md_inherit(summarized, pairs, source=metadata), f"{run}/metadata")
     return points_after
 
 

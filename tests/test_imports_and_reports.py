@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sparkseries.functions.numbers import integral_long
 from sparkseries.operators import metadata as md
 from sparkseries.operators import points as pt
+from sparkseries.operators.common import find_long_keys, join_in_parts
 from sparkseries.plans import changes, derive
 from sparkseries.sources.tables import POINT_BATCH, SCHEMAS, read_table
 from sparkseries.sources.workspace import new_run_dir, shared_root
@@ -114,6 +115,47 @@ def test_partial_import_leaves_old_summaries(spark):
     assert spark.read.parquet(f"{run}/points").count() == 5 and spark.read.parquet(f"{run}/series").count() == 4
 
 
+def test_a_batch_is_counted_and_joined_with_series_once(spark, monkeypatch):
+    """Made-up names: known once, known under two ids, and new with and without a metric and tags."""
+    joins = []
+    monkeypatch.setattr(changes, "join_in_parts", lambda *args: joins.append(args) or join_in_parts(*args))
+    rows = [("one", "x", {"k": "x"}), ("two", None, None), ("new_one", "m1", {"k": "1"}), ("new_one", "m2", {}), ("new_two", None, None), ("n", None, None)]
+    batch = spark.createDataFrame([(fid, 5, 1.0, i, m, t, None, None) for i, (fid, m, t) in enumerate(rows)], SCHEMAS["point_batch"])
+    series = [("a", "one", "m", {}), ("b", "two", "m", {}), ("c", "two", "m", {})]
+    accepted, after, points = changes.save_points(spark, make_store(spark, series=series), batch, new_run_dir(spark, "test-save"))
+    assert len(joins) == 1
+    one, two = md5("new_one"), md5("new_two")
+    assert rows_of(accepted.select("fid", "tsuid", "seq")) == [("new_one", one, 2), ("new_one", one, 3), ("new_two", two, 4), ("one", "a", 0), ("two", "b", 1), ("two", "c", 1)]
+    assert sorted(map(tuple, after.collect()), key=str) == sorted([*series, (one, "new_one", "m2", {"k": "1"}), (two, "new_two", "new_two", {})], key=str)
+    assert {r.tsuid for r in points.collect()} == {"a", "b", "c", one, two}
+
+
+def test_keys_and_rows_are_counted_in_one_pass(spark):
+    seen = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize([("a",)] * 5 + [(None,)] * 2 + [("b",)], 2).map(lambda r: seen.add(1) or r)
+    long_keys, nb_rows = find_long_keys(spark.createDataFrame(rows, "fid string"), "fid", 2)
+    assert (rows_of(long_keys), nb_rows, seen.value) == ([("a", 3)], 8, 8)
+    assert find_long_keys(spark.createDataFrame([], "fid string"), "fid", 2)[1] == 0
+
+
+def test_inherited_entries_of_a_saved_batch(spark):
+    """A made-up derived series takes its parent's entries as stored, never the summary."""
+    metadata = [("p", "unit", "km", "number"), ("p", "none", "x", None), ("p", pt.COUNT_NAME, "9", "number"), ("c", "unit", "m", None)]
+    root = make_store(
+        spark,
+        series=[("p", "parent", "m", {}), ("c", "child", "m", {})],
+        point_batch=[("child", 5, 1.0, 1, None, None, "parent", None)],
+        metadata=metadata,
+    )
+    changes.ingest_point_batch(spark, root)
+    after = {(r.tsuid, r.name): (r.value, r.dtype) for r in spark.read.parquet(f"{latest_run(spark, 'ingest')}/metadata").collect()}
+    assert after == {
+        ("p", "unit"): ("km", "number"), ("p", "none"): ("x", "string"), ("p", pt.COUNT_NAME): ("9", "number"),
+        ("c", "unit"): ("km", "string"), ("c", "none"): ("x", "string"),
+        ("c", pt.START_NAME): ("5", "date"), ("c", pt.END_NAME): ("5", "date"), ("c", pt.COUNT_NAME): ("1", "number"),
+    }
+
+
 def test_hourly_datasets(spark):
     series = [("a", "alpha", "m", {}), ("b", "beta", "m", {}), ("c", "gamma", "m", {}), ("d", "gamma_hourly", "m", {})]
     root = make_store(
