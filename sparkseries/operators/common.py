partial_import_points: summarize merged points where they are read

Symptom: After a partial import all stored points were counted, read and shuffled once more, only to summarize the few new series.
Evidence: The merge leaves one row per time, yet the summary looked for repeated times again; and the merge dealt points out by time, so that no task held a whole series.
Fix: The merge keeps short series in one task and cuts only long ones into parts; summaries then reduce the merged points in the scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1503 -> 1453 s, shuffle 4.12 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 2.45 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 738 MB; at 6 GB of input CPU 9300 -> 5682 s, shuffle 66.36 -> 13.68 GB, spill 0.00 -> 0.00 GB, read 31.21 -> 14.49 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 671 -> 772 MB; with hot keys, at 1 GB of input CPU 1709 -> 1483 s, shuffle 4.17 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 2.57 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 454 -> 705 MB.

@@ -13,6 +13,8 @@ STORED_SEQ = -(2**63)
 SLICE_ROWS = 1_000_000
 # Target rows per task where rows are dealt out by key.
 TASK_ROWS = 500_000
+# Series with no more rows than that are never cut into parts.
+WHOLE_ROWS = 1_000
 # Slices smaller than that are not made in greater numbers, since each is a task.
 SMALL_SLICES = 500
 
@@ -88,18 +90,33 @@ def keep_step(table: DataFrame, nb_rows: int, *keys: str) -> DataFrame:
     return table if parts <= table.sparkSession.sparkContext.defaultParallelism else table.repartition(parts, *keys)
 
 
-def find_long_keys(rows: DataFrame, key: str, part_rows: int) -> tuple[DataFrame, int]:
-    """Keys with more than ``part_rows`` rows, with the ``_parts`` to cut them into, and the number of all rows.
+def find_long_keys(rows: DataFrame, key: str, least: int) -> tuple[DataFrame, int]:
+    """Keys with more than ``least`` rows, with their number ``_n``, and the number of all rows.
 
     Both come from one pass over ``rows``, which may be costly to compute.
     """
     total = Observation()
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).observe(total, F.sum("_n").alias("nb_rows"))
-    parts = counts.select(key, F.ceil(F.col("_n") / part_rows).alias("_parts")).where("_parts > 1")
-    long_keys = write_table(parts, new_run_dir(rows.sparkSession, "long-keys"))
+    long_keys = write_table(counts.where(F.col("_n") > least), new_run_dir(rows.sparkSession, "long-keys"))
     return long_keys, total.get["nb_rows"] or 0
 
 
+def deal_out_series(points: DataFrame) -> DataFrame:
+    """``points`` shuffled by series, with ``part``: long series are cut into several, others stay whole.
+
+    A task reduces a whole series to one row, which dealing out by time prevents: with many
+    series, hardly two points of one meet in a task then.  Points of equal time share a part.
+    """
+    counts, nb_rows = find_long_keys(points, "tsuid", WHOLE_ROWS)
+    part_rows = max(WHOLE_ROWS, min(nb_rows // 1_000, TASK_ROWS // 10))
+    # At most 1,000 series, or one for every TASK_ROWS / 10 points, so few enough to broadcast.
+    long_series = counts.where(F.col("_n") > part_rows).select("tsuid", F.ceil(F.col("_n") / part_rows).alias("_parts"))
+    part = F.pmod(F.hash("ts_ms"), F.coalesce("_parts", F.lit(1))).alias("part")
+    spread = points.join(F.broadcast(long_series), "tsuid", "left").select(*points.columns, part)
+    # Series of unequal length fill tasks unevenly: with a quarter more tasks, none gets too large.
+    return deal_out(spread, nb_rows + nb_rows // 4, "tsuid", "part")
+
+
 def join_in_parts(
     rows: DataFrame,
     table: DataFrame,
@@ -117,6 +134,7 @@ def join_in_parts(
     once; they are found in the shuffle of the join.
     """
     long_keys, nb_rows = find_long_keys(rows if counted is None else counted, key, TASK_ROWS)
+    long_keys = long_keys.select(key, F.ceil(F.col("_n") / TASK_ROWS).alias("_parts"))
     if long_keys.isEmpty():
         rows = deal_out(rows, nb_rows, key).dropDuplicates() if distinct else rows
         return rows.join(keep_step(table, nb_rows, key), key, how)
@@ -167,15 +185,16 @@ def merge_points(stored: DataFrame, incoming: DataFrame, order_col: str = "seq")
 
     An incoming point replaces a stored one.  Among incoming rows of one key the
     highest ``order_col`` wins, then the highest value (NaN highest); stored
-    repeats collapse to their highest value.  Both sides are shuffled once on
-    (tsuid, ts_ms), which spreads even a very large series over all tasks.  Both are
-    counted first, so they should be cheap to read.
+    repeats collapse to their highest value.  Both sides are shuffled once, by
+    series and with long ones in parts.  Both are counted by series first, so they
+    should be cheap to read.
     """
     s = stored.select("tsuid", "ts_ms", F.lit(STORED_SEQ).cast("bigint").alias("_ord"), "value")
     b = incoming.select("tsuid", "ts_ms", F.col(order_col).cast("bigint").alias("_ord"), "value")
-    both = deal_out(s.unionByName(b), stored.count() + incoming.count(), "tsuid", "ts_ms")
-    ranked = both.groupBy("tsuid", "ts_ms", "_ord").agg(F.max("value").alias("value"))
-    return ranked.groupBy("tsuid", "ts_ms").agg(F.max_by("value", "_ord").alias("value"))
+    both = deal_out_series(s.unionByName(b))
+    ranked = both.groupBy("tsuid", "part", "ts_ms", "_ord").agg(F.max("value").alias("value"))
+    merged = ranked.groupBy("tsuid", "part", "ts_ms").agg(F.max_by("value", "_ord").alias("value"))
+    return merged.drop("part")
 
 
 def count_distinct_times(points: DataFrame, keys: list[str]) -> DataFrame:

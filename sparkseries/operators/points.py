@@ -91,9 +91,12 @@ def ts_fetch_default(
     return distinct_points(joined.where(F.col("ts_ms").between(F.col("sd"), F.col("ed"))))
 
 
-def series_stats(points: DataFrame) -> DataFrame:
-    """First time, last time and distinct point times per tsuid."""
-    per_time = points.select("tsuid", "ts_ms").dropDuplicates()
+def series_stats(points: DataFrame, unique: bool = False) -> DataFrame:
+    """First time, last time and distinct point times per tsuid.
+
+    ``unique`` says that no series has a time twice, so the points need no shuffle to find repeats.
+    """
+    per_time = points if unique else points.select("tsuid", "ts_ms").dropDuplicates()
     return per_time.groupBy("tsuid").agg(
         F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms"), F.count(F.lit(1)).alias("nb_points")
     )

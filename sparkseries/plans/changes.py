@@ -173,12 +173,15 @@ def apply_metadata_edits(spark: SparkSession, root: str) -> DataFrame:
     return _metadata_job(spark, "md-edits", after, rejected)
 
 
-def upsert_summaries(metadata: DataFrame, points: DataFrame, ids: DataFrame) -> DataFrame:
-    """Metadata with start, end and count recomputed for the series in ``ids``."""
+def upsert_summaries(metadata: DataFrame, points: DataFrame, ids: DataFrame, unique: bool = False) -> DataFrame:
+    """Metadata with start, end and count recomputed for the series in ``ids``.
+
+    ``unique`` says that no series has a time twice in ``points``, as after a merge.
+    """
     # Points are reduced to one row per series before they meet the ids: joined
     # by series first, all points of a long one would be in one task.
-    times = deal_out(points.select("tsuid", "ts_ms"), points.count(), "tsuid", "ts_ms")
-    stats = pt.series_stats(times).join(ids.select("tsuid").distinct(), "tsuid", "left_semi")
+    times = points if unique else deal_out(points.select("tsuid", "ts_ms"), points.count(), "tsuid", "ts_ms")
+    stats = pt.series_stats(times, unique).join(ids.select("tsuid").distinct(), "tsuid", "left_semi")
     return md.md_upsert(metadata, pt.summary_rows(stats))
 
 
@@ -232,7 +235,7 @@ def save_batch(spark: SparkSession, root: str, batch: DataFrame, run: str) -> Da
     """
     accepted, series_after, points_after = save_points(spark, root, batch, run)
     metadata = _t(spark, root, "metadata")
-    summarized = upsert_summaries(metadata, points_after, accepted)
+    summarized = upsert_summaries(metadata, points_after, accepted, unique=True)
     pairs = _parent_pairs(accepted, series_after)
     # Summaries are never inherited, so parents' entries are taken from the metadata before them.
     write_table(md.md_inherit(summarized, pairs, source=metadata), f"{run}/metadata")
@@ -254,7 +257,7 @@ def partial_import_points(spark: SparkSession, root: str) -> DataFrame:
     parents = series.select(F.col("fid").alias("parent_fid"), F.col("tsuid").alias("parent_tsuid"))
     derived = accepted.select(F.col("tsuid").alias("child_tsuid"), "parent_fid").distinct().join(parents, "parent_fid")
     pairs = derived.groupBy("child_tsuid").agg(F.min_by("parent_tsuid", "parent_fid").alias("parent_tsuid"))
-    return write_table(upsert_summaries(md.md_inherit(metadata, pairs), points_after, new), f"{run}/metadata")
+    return write_table(upsert_summaries(md.md_inherit(metadata, pairs), points_after, new, unique=True), f"{run}/metadata")
 
 
 def ingest_point_batch(spark: SparkSession, root: str) -> DataFrame:

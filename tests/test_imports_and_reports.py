@@ -134,7 +134,7 @@ def test_keys_and_rows_are_counted_in_one_pass(spark):
     seen = spark.sparkContext.accumulator(0)
     rows = spark.sparkContext.parallelize([("a",)] * 5 + [(None,)] * 2 + [("b",)], 2).map(lambda r: seen.add(1) or r)
     long_keys, nb_rows = find_long_keys(spark.createDataFrame(rows, "fid string"), "fid", 2)
-    assert (rows_of(long_keys), nb_rows, seen.value) == ([("a", 3)], 8, 8)
+    assert (rows_of(long_keys), nb_rows, seen.value) == ([("a", 5)], 8, 8)
     assert find_long_keys(spark.createDataFrame([], "fid string"), "fid", 2)[1] == 0
 
 

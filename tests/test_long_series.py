@@ -70,6 +70,28 @@ def test_fetch_gaps_and_summaries_of_long_series(spark, points, small_tasks, sor
     assert after == {("long", "sys_start_date"): "0", ("long", "sys_end_date"): "49990", ("long", "qual_nb_points"): "5000"}
 
 
+def test_merged_series_stay_whole_and_long_ones_are_spread(spark, monkeypatch, sorted_joins):
+    """Made-up points: one series of 5,000 times, 1,000 of 5 times, one without an id, all stored twice."""
+    monkeypatch.setattr(common, "TASK_ROWS", 1_000)
+    monkeypatch.setattr(common, "WHOLE_ROWS", 100)
+    name = "CASE WHEN id < 5000 THEN 'long' WHEN id < 10000 THEN concat('s', id % 1000) END AS tsuid"
+    stored = spark.range(10_005).selectExpr(name, "id AS ts_ms", "CAST(id AS double) AS value")
+    incoming = spark.createDataFrame([("long", 7, -1.0, 1), (None, 10_001, -1.0, 1), ("new", 1, 0.0, 1)], "tsuid string, ts_ms long, value double, seq long")
+    merged = common.merge_points(stored.union(stored), incoming)
+    assert merged.count() == 10_006 and merged.agg(F.sum("value")).first()[0] == sum(range(10_005)) - 7 - 10_001 - 2
+    tasks = merged.select("tsuid", F.spark_partition_id().alias("p")).groupBy("tsuid").agg(F.countDistinct("p").alias("n"))
+    assert {r.tsuid for r in tasks.where("n > 1").collect()} == {"long"}
+    assert max(rows_per_task(merged)) < 1_000
+
+
+def test_summaries_of_merged_points_need_no_shuffle_of_times(spark, points, sorted_joins):
+    metadata = spark.createDataFrame([], "tsuid string, name string, value string, dtype string")
+    merged = points.dropDuplicates().localCheckpoint()
+    after = changes.upsert_summaries(metadata, merged, points, unique=True)
+    assert "ts_ms" not in "".join(x for x in after._jdf.queryExecution().executedPlan().toString().split("\n") if "Exchange" in x)
+    assert {tuple(r) for r in after.collect()} == {tuple(r) for r in changes.upsert_summaries(metadata, points, points).collect()}
+
+
 def test_exported_lines_of_series_with_equal_tags(spark, tmp_path):
     """Two made-up series share metric and tags, and one point's text."""
     tags = {"unit": "a\nb"}
