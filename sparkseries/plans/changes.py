rebuild_series_summaries: find repeated times where a series is whole

Symptom: A rebuild shuffled its points and then, as a second shuffle, many partial summaries of each series.
Evidence: Points were dealt out by time, so every task held a few times of nearly every series: 577,068 partial rows for 37,970 series over eight million points.
Fix: Short series are shuffled whole and only long ones in parts, so a task sums up a series to one row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 691 -> 745 s, shuffle 3.10 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.43 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 138 -> 721 MB; at 6 GB of input CPU 3450 -> 2532 s, shuffle 30.74 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.59 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 537 -> 638 MB; with hot keys, at 1 GB of input CPU 736 -> 775 s, shuffle 2.95 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.47 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 138 -> 688 MB.

@@ -17,7 +17,7 @@ from sparkseries.operators import metadata as md
 from sparkseries.operators import points as pt
 from sparkseries.operators import results as res
 from sparkseries.operators import series as sr
-from sparkseries.operators.common import SLICE_ROWS, count_distinct_times, deal_out, join_in_parts, merge_points
+from sparkseries.operators.common import SLICE_ROWS, count_distinct_times, deal_out_series, join_in_parts, merge_points
 from sparkseries.operators.generate import ts_generate
 from sparkseries.operators.jsonio import check_export, export_points, pair_lines, put_line, text_sum, ts_import_json, write_lines
 from sparkseries.operators.validate import validate_points
@@ -180,8 +180,8 @@ def upsert_summaries(metadata: DataFrame, points: DataFrame, ids: DataFrame, uni
     """
     # Points are reduced to one row per series before they meet the ids: joined
     # by series first, all points of a long one would be in one task.
-    times = points if unique else deal_out(points.select("tsuid", "ts_ms"), points.count(), "tsuid", "ts_ms")
-    stats = pt.series_stats(times, unique).join(ids.select("tsuid").distinct(), "tsuid", "left_semi")
+    times = points if unique else deal_out_series(points.select("tsuid", "ts_ms")).dropDuplicates()
+    stats = pt.series_stats(times, unique=True).join(ids.select("tsuid").distinct(), "tsuid", "left_semi")
     return md.md_upsert(metadata, pt.summary_rows(stats))
 
 

@@ -92,6 +92,16 @@ def test_summaries_of_merged_points_need_no_shuffle_of_times(spark, points, sort
     assert {tuple(r) for r in after.collect()} == {tuple(r) for r in changes.upsert_summaries(metadata, points, points).collect()}
 
 
+def test_a_rebuild_shuffles_short_series_whole(spark, sorted_joins):
+    """Made-up points of 1,000 series, stored twice: repeats are found where a series is whole."""
+    rows = spark.range(10_000).selectExpr("CAST(id % 1000 AS string) AS tsuid", "id AS ts_ms")
+    metadata = spark.createDataFrame([], "tsuid string, name string, value string, dtype string")
+    after = changes.upsert_summaries(metadata, rows.union(rows), rows)
+    assert after.where("name = 'qual_nb_points' AND value = '10'").count() == 1_000
+    dealt = [x for x in after._jdf.queryExecution().executedPlan().toString().split("\n") if "REPARTITION_BY_COL" in x or "ts_ms" in x and "Exchange" in x]
+    assert len(dealt) == 1 and "hashpartitioning(tsuid" in dealt[0] and "part" in dealt[0]
+
+
 def test_exported_lines_of_series_with_equal_tags(spark, tmp_path):
     """Two made-up series share metric and tags, and one point's text."""
     tags = {"unit": "a\nb"}
